@@ -11,31 +11,40 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderhouse.operators.storage import shared_folder
+
 
 def global_position(df: DataFrame, *order: Column, name: str = "position") -> DataFrame:
     """Add the 1-based position of each row in `order` (which must be a total order).
 
-    Also adds `<name>_total`, the number of rows.
+    Also adds `<name>_total`, the number of rows. The range-partitioned, sorted
+    rows are checkpointed to the session's shared checkpoint folder, which pins
+    each row's partition and local number (range bounds come from sampling and
+    would not be reproduced exactly by a second evaluation) and cuts the lineage.
     """
-    parts = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    shared_folder(df.sparkSession)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
-        df.repartitionByRange(int(parts), *order)
+        df.repartitionByRange(parts, *order)
         .sortWithinPartitions(*order)
-        .withColumn("_pid", F.spark_partition_id())
+        .select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
+        .checkpoint(eager=True)
     )
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    # The windows below run over one row per shuffle partition.
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "_pid",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
         F.sum("_n").over(Window.partitionBy()).alias("_total"),
     )
-    local = Window.partitionBy("_pid").orderBy(*order)
+    # Within a partition, monotonically_increasing_id is (partition << 33) + row index.
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33) + 1
     return (
-        ranked_join(ranged.withColumn("_local", F.row_number().over(local)), offsets)
-        .withColumn(name, F.col("_offset") + F.col("_local"))
+        ranked_join(ranged, offsets)
+        .withColumn(name, F.col("_offset") + local)
         .withColumnRenamed("_total", f"{name}_total")
-        .drop("_pid", "_local", "_offset")
+        .drop("_pid", "_mid", "_offset")
     )
 
 
