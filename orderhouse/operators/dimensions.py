@@ -66,32 +66,55 @@ def dim_products(products: DataFrame, translation: DataFrame) -> DataFrame:
     )
 
 
-def dim_geolocation(geolocation: DataFrame) -> DataFrame:
-    """One row per trimmed zip prefix with mean coordinates and the greatest city and state.
-
-    Each coordinate is rounded to 8 places before averaging; the mean is rounded
-    to 8 places again. All aggregates combine map-side, so a zip holding a large
-    share of the rows costs no more than any other.
-    """
+def geolocation_partials(geolocation: DataFrame) -> DataFrame:
+    """Per trimmed zip prefix: sums and counts of the 8-place coordinates and the
+    greatest trimmed city and state. Partials of disjoint row sets merge by
+    adding sums and counts and taking maxima."""
     lat = parse_coordinate("geolocation_lat")
     lng = parse_coordinate("geolocation_lng")
-    grouped = geolocation.groupBy(clean("geolocation_zip_code_prefix").alias("geolocation_zip_code_prefix")).agg(
-        F.sum(lat).alias("_lat_sum"),
-        F.count(lat).alias("_lat_n"),
-        F.sum(lng).alias("_lng_sum"),
-        F.count(lng).alias("_lng_n"),
+    return geolocation.groupBy(
+        clean("geolocation_zip_code_prefix").alias("geolocation_zip_code_prefix")
+    ).agg(
+        F.sum(lat).alias("lat_sum"),
+        F.count(lat).alias("lat_n"),
+        F.sum(lng).alias("lng_sum"),
+        F.count(lng).alias("lng_n"),
         F.max(clean("geolocation_city")).alias("geolocation_city"),
         F.max(clean("geolocation_state")).alias("geolocation_state"),
     )
-    return grouped.select(
+
+
+def merge_geolocation_partials(partials: DataFrame) -> DataFrame:
+    """Combine partials of several row sets into one partial per zip prefix."""
+    return partials.groupBy("geolocation_zip_code_prefix").agg(
+        F.sum("lat_sum").alias("lat_sum"), F.sum("lat_n").alias("lat_n"),
+        F.sum("lng_sum").alias("lng_sum"), F.sum("lng_n").alias("lng_n"),
+        F.max("geolocation_city").alias("geolocation_city"),
+        F.max("geolocation_state").alias("geolocation_state"),
+    )
+
+
+def finish_geolocation(partials: DataFrame) -> DataFrame:
+    """Mean coordinates, rounded to 8 places, from one partial per zip prefix."""
+    return partials.select(
         "geolocation_zip_code_prefix",
-        ratio("_lat_sum", "_lat_n", digits=8, num_scale=8).try_cast(LATITUDE).alias("geolocation_lat"),
-        ratio("_lng_sum", "_lng_n", digits=8, num_scale=8).try_cast(LONGITUDE).alias("geolocation_lng"),
+        ratio("lat_sum", "lat_n", digits=8, num_scale=8).try_cast(LATITUDE).alias("geolocation_lat"),
+        ratio("lng_sum", "lng_n", digits=8, num_scale=8).try_cast(LONGITUDE).alias("geolocation_lng"),
         "geolocation_city",
         "geolocation_state",
     )
 
 
+def dim_geolocation(geolocation: DataFrame) -> DataFrame:
+    """One row per trimmed zip prefix with mean coordinates and the greatest city and state.
+
+    Each coordinate is rounded to 8 places before averaging; the mean is rounded
+    to 8 places again. All aggregates combine map-side, so a zip holding a large
+    share of the rows costs no more than any other.
+    """
+    return finish_geolocation(geolocation_partials(geolocation))
+
+
 def _with_coordinates(party: DataFrame, zip_column: str, geo: DataFrame) -> DataFrame:
     coords = geo.select(
         F.col("geolocation_zip_code_prefix").alias("_zip"),

@@ -1,0 +1,90 @@
+"""Streams of raw exports and the change logs their micro-batches write.
+
+Every job reads exports with Spark's file stream source in table order and
+processes each micro-batch with foreachBatch. A batch writes its changes into
+its own folder, `batch=<id>`, replaced atomically; a batch replayed after a
+restart rewrites the same folder with the same rows, so nothing is counted
+twice and nothing is lost. Readers merge the folders: the latest row per key
+wins, or partial aggregates are summed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orderhouse.operators.storage import write_table
+from orderhouse.sources import ARRIVAL_FILE, ARRIVAL_ROW, EXPORT_COLUMNS, export_schema
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def export_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """An export read as a stream, with its arrival position (file, row index).
+
+    The export is either a folder of Parquet files (streamed file by file, in
+    arrival order) or a single `<name>.parquet` file in `root`.
+    """
+    reader = spark.readStream.schema(export_schema(name))
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    folder = f"{root.rstrip('/')}/{name}"
+    if _is_folder(spark, folder):
+        stream = reader.parquet(folder)
+    elif _is_folder(spark, f"{folder}.parquet"):
+        stream = reader.parquet(f"{folder}.parquet")
+    else:
+        stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return stream.select(
+        *EXPORT_COLUMNS[name],
+        F.col("_metadata.file_path").alias(ARRIVAL_FILE),
+        F.col("_metadata.row_index").alias(ARRIVAL_ROW),
+    )
+
+
+class Changelog:
+    """A table kept as one folder of changes per micro-batch."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def write(self, changes: DataFrame, batch_id: int) -> None:
+        """Store a batch's changes, replacing that batch's folder if it exists."""
+        write_table(changes, f"{self.path}/batch={batch_id}")
+
+    def read(self, schema: str) -> DataFrame:
+        """Every stored change with its `batch` number (empty before the first batch)."""
+        if not _exists(self.spark, self.path):
+            return self.spark.createDataFrame([], f"{schema}, batch int")
+        return self.spark.read.schema(f"{schema}, batch int").parquet(self.path)
+
+
+def drain(
+    stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
+) -> None:
+    """Run `process` over every micro-batch of the data available now, then stop.
+
+    Progress is recorded in `checkpoint`; a rerun with the same checkpoint
+    resumes after the last committed batch.
+    """
+    query = (
+        stream.writeStream.foreachBatch(process)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
