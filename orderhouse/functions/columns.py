@@ -46,8 +46,7 @@ def col(c: Column | str) -> Column:
 
 def clean(c: Column | str) -> Column:
     """The value with surrounding white space removed; NULL when blank."""
-    trimmed = F.btrim(col(c), F.lit(WHITESPACE))
-    return F.when(trimmed != "", trimmed)
+    return F.nullif(F.btrim(col(c), F.lit(WHITESPACE)), F.lit(""))
 
 
 def is_blank(c: Column | str) -> Column:
@@ -62,10 +61,10 @@ def parse_timestamp(c: Column | str) -> Column:
     try_make_timestamp_ntz, so '31-02-18 10:00' or '25:00' give NULL and no
     session time zone is involved.
     """
-    text = clean(c)
-    part = [F.regexp_extract(text, TIMESTAMP_PATTERN, i).try_cast("int") for i in range(1, 6)]
-    day, month, yy, hour, minute = part
-    year = F.when(yy < CENTURY_PIVOT, yy + 2000).otherwise(yy + 1900)
+    text = F.btrim(col(c), F.lit(WHITESPACE))
+    parts = F.split(text, "[- :]", 5)
+    day, month, yy, hour, minute = (F.get(parts, i).try_cast("int") for i in range(5))
+    year = yy + F.when(yy < CENTURY_PIVOT, 2000).otherwise(1900)
     return F.when(
         text.rlike(TIMESTAMP_PATTERN),
         F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0)),

@@ -153,9 +153,13 @@ def calendar_bounds(orders: DataFrame) -> DataFrame:
 
     One scan of the five columns; blank and unparseable values are ignored.
     """
-    days = [parse_date(c) for c in LIFECYCLE_COLUMNS]
-    return orders.select(F.least(*days).alias("_lo"), F.greatest(*days).alias("_hi")).agg(
-        F.min("_lo").alias("lo"), F.max("_hi").alias("hi")
+    names = [f"_d{i}" for i in range(len(LIFECYCLE_COLUMNS))]
+    days = orders.select(*[parse_date(c).alias(n) for c, n in zip(LIFECYCLE_COLUMNS, names)])
+    # Each column is parsed once; the per-column extremes combine afterwards.
+    extremes = days.agg(*[F.min(n).alias(f"{n}_lo") for n in names], *[F.max(n).alias(f"{n}_hi") for n in names])
+    return extremes.select(
+        F.least(*[f"{n}_lo" for n in names]).alias("lo"),
+        F.greatest(*[f"{n}_hi" for n in names]).alias("hi"),
     )
 
 
