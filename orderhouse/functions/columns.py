@@ -62,8 +62,15 @@ def parse_timestamp(c: Column | str) -> Column:
     session time zone is involved.
     """
     text = F.btrim(col(c), F.lit(WHITESPACE))
-    parts = F.split(text, "[- :]", 5)
-    day, month, yy, hour, minute = (F.get(parts, i).try_cast("int") for i in range(5))
+    day_part, time_part = F.substring_index(text, " ", 1), F.substring_index(text, " ", -1)
+    pieces = (
+        F.substring_index(day_part, "-", 1),
+        F.substring_index(F.substring_index(day_part, "-", 2), "-", -1),
+        F.substring_index(day_part, "-", -1),
+        F.substring_index(time_part, ":", 1),
+        F.substring_index(time_part, ":", -1),
+    )
+    day, month, yy, hour, minute = (p.try_cast("int") for p in pieces)
     year = yy + F.when(yy < CENTURY_PIVOT, 2000).otherwise(1900)
     return F.when(
         text.rlike(TIMESTAMP_PATTERN),

@@ -127,3 +127,27 @@ class Warehouse:
                 cal[f"{role}_date_key"]
             )
         return df
+
+
+class StoredWarehouse(Warehouse):
+    """A model whose dimensions and facts are tables already written to storage.
+
+    Jobs run over it read the stored tables instead of rebuilding them from the
+    exports; the exports stay available for audits that compare against them.
+    """
+
+    def __init__(self, spark: SparkSession, exports: dict[str, DataFrame], tables: dict[str, DataFrame],
+                 quarantine: dict[str, DataFrame] | None = None):
+        super().__init__(spark, exports)
+        self._tables = tables
+        self._held = quarantine or {}
+
+    dim_products = property(lambda self: self._tables["dim_products"])
+    dim_geolocation = property(lambda self: self._tables["dim_geolocation"])
+    dim_customers = property(lambda self: self._tables["dim_customers"])
+    dim_sellers = property(lambda self: self._tables["dim_sellers"])
+    dim_date = property(lambda self: self._tables["dim_date"])
+    fact_order_items = property(lambda self: self._tables["fact_order_items"])
+    fact_order_payments = property(lambda self: self._tables["fact_order_payments"])
+    item_quarantine = property(lambda self: self._held["fact_order_items"])
+    payment_quarantine = property(lambda self: self._held["fact_order_payments"])

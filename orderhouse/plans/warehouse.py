@@ -15,7 +15,7 @@ from orderhouse.operators.dimensions import PRODUCT_MEASURES
 from orderhouse.operators.orders import LIFECYCLE, latest_rows
 from orderhouse.plans.base import model
 from orderhouse.plans import model_sql as sql
-from orderhouse.plans.model import Warehouse
+from orderhouse.plans.model import StoredWarehouse, Warehouse
 from orderhouse.plans.model_sql import with_model
 from orderhouse.sources import EXPORT_COLUMNS, STAGING_NAMES
 
@@ -338,6 +338,8 @@ def build_warehouse(
     for name in MODEL_TABLES:
         storage.write_table(_table(wh, name), f"{out_dir}/model/{name}")
     written = {name: spark.read.parquet(f"{out_dir}/model/{name}") for name in MODEL_TABLES}
+    # Everything after this point reads the stored model instead of rebuilding it.
+    stored = StoredWarehouse(spark, wh.exports, written)
 
     for name in ("fact_order_items", "fact_order_payments"):
         storage.write_fact_layout(written[name], f"{out_dir}/layout/{name}")
@@ -348,8 +350,10 @@ def build_warehouse(
         storage.write_table(judged.filter(F.col("reason").isNotNull()), f"{out_dir}/quarantine/rows/{name}")
         storage.write_table(judged.filter(F.col("reason").isNull()).drop("reason"), f"{out_dir}/clean/{name}")
     for name, job in AUDITS:
-        storage.write_table(job(spark, root, warehouse=wh).coalesce(1), f"{out_dir}/audits/{name}")
-    storage.write_table(dimension_counts(spark, root, warehouse=wh).coalesce(1), f"{out_dir}/audits/dimension_counts")
+        storage.write_table(job(spark, root, warehouse=stored).coalesce(1), f"{out_dir}/audits/{name}")
+    storage.write_table(
+        dimension_counts(spark, root, warehouse=stored).coalesce(1), f"{out_dir}/audits/dimension_counts"
+    )
 
     counts = [
         written[name].agg(F.count(F.lit(1)).alias("row_count")).select(
