@@ -172,6 +172,24 @@ def explicit_bounds(spark: SparkSession, start: str | dt.date, end: str | dt.dat
     return spark.createDataFrame([(_as_date(start), _as_date(end))], "lo date, hi date")
 
 
+def day_attributes(day) -> dict:
+    """Calendar attributes of a date column, typed as in the calendar table."""
+    month = F.month(day)
+    dow = F.dayofweek(day)
+    return {
+        "date_key": date_key(day),
+        "full_date": day,
+        "year": F.year(day),
+        "quarter": F.quarter(day).cast("tinyint"),
+        "month": month.cast("tinyint"),
+        "month_name": F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), month),
+        "day_of_month": F.dayofmonth(day).cast("tinyint"),
+        "day_of_week": dow.cast("tinyint"),
+        "day_name": F.element_at(F.array(*[F.lit(d) for d in DAY_NAMES]), dow),
+        "is_weekend": F.when(dow.isin(1, 7), 1).otherwise(0).cast("tinyint"),
+    }
+
+
 def dim_date(bounds: DataFrame) -> DataFrame:
     """One row per day from lo to hi inclusive, with calendar attributes.
 
@@ -179,17 +197,4 @@ def dim_date(bounds: DataFrame) -> DataFrame:
     rows; joins may broadcast it.
     """
     days = bounds.select(F.explode(F.sequence(F.col("lo").cast(DateType()), F.col("hi").cast(DateType()))).alias("full_date"))
-    month = F.month("full_date")
-    dow = F.dayofweek("full_date")
-    return days.select(
-        date_key("full_date").alias("date_key"),
-        "full_date",
-        F.year("full_date").alias("year"),
-        F.quarter("full_date").cast("tinyint").alias("quarter"),
-        month.cast("tinyint").alias("month"),
-        F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), month).alias("month_name"),
-        F.dayofmonth("full_date").cast("tinyint").alias("day_of_month"),
-        dow.cast("tinyint").alias("day_of_week"),
-        F.element_at(F.array(*[F.lit(d) for d in DAY_NAMES]), dow).alias("day_name"),
-        F.when(dow.isin(1, 7), 1).otherwise(0).cast("tinyint").alias("is_weekend"),
-    )
+    return days.select(*[expr.alias(name) for name, expr in day_attributes(F.col("full_date")).items()])

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderhouse.operators import dimensions, facts, orders
+from orderhouse.functions import key_to_date as orders_key_to_date
 from orderhouse.sources import read_exports
 
 
@@ -114,18 +115,45 @@ class Warehouse:
             cal = cal.select(*[F.col(c).alias(f"{role}_{c}") for c in cal.columns])
         return F.broadcast(cal)
 
+    def with_days(
+        self, df: DataFrame, key: str, columns: tuple[str, ...], prefix: str = "", how: str = "inner",
+    ) -> DataFrame:
+        """Add calendar attributes of the day `key` names, as `<prefix><column>`.
+
+        With how='inner' rows whose key has no calendar day drop out; with
+        how='left' they keep NULL attributes. When the calendar is derived from
+        the orders, every date key the facts carry lies inside it, so the
+        attributes are computed from the key itself: no calendar scan and no
+        join. Explicit bounds become a range test on the key; a stored calendar
+        is joined by broadcast.
+        """
+        if self._derived_calendar:
+            k = F.col(key)
+            inside = k.isNotNull()
+            if self._calendar is not None:
+                lo, hi = (int(dimensions._as_date(b).strftime("%Y%m%d")) for b in self._calendar)
+                inside = inside & k.between(lo, hi)
+            attrs = dimensions.day_attributes(orders_key_to_date(k))
+            out = df.filter(inside) if how == "inner" else df
+            return out.select(
+                "*", *[F.when(inside, attrs[c]).alias(f"{prefix}{c}") for c in columns if c != "date_key"]
+            )
+        cal = self.dim_date.select(
+            F.col("date_key").alias(f"_{prefix}key"), *[F.col(c).alias(f"{prefix}{c}") for c in columns if c != "date_key"]
+        )
+        return df.join(F.broadcast(cal), df[key] == cal[f"_{prefix}key"], how).drop(f"_{prefix}key")
+
+    _derived_calendar = True
+
     def items_with_dates(self, *roles: str, how: str = "inner", columns=("full_date",)) -> DataFrame:
-        """Item fact joined to the calendar once per role, e.g. 'purchase'.
+        """Item fact with calendar attributes once per role, e.g. 'purchase'.
 
-        Each role adds `<role>_<column>` columns; an inner join keeps rows whose
-        key has a calendar day.
+        Each role adds `<role>_<column>` columns; with how='inner' only rows
+        whose key has a calendar day stay.
         """
         df = self.fact_order_items
         for role in roles:
-            cal = self.calendar(role, ("date_key", *columns))
-            df = df.join(cal, df[f"{role}_date_key"] == cal[f"{role}_date_key"], how).drop(
-                cal[f"{role}_date_key"]
-            )
+            df = self.with_days(df, f"{role}_date_key", columns, prefix=f"{role}_", how=how)
         return df
 
 
@@ -136,6 +164,8 @@ class StoredWarehouse(Warehouse):
     exports; the exports stay available for audits that compare against them.
     """
 
+    _derived_calendar = False
+
     def __init__(self, spark: SparkSession, exports: dict[str, DataFrame], tables: dict[str, DataFrame],
                  quarantine: dict[str, DataFrame] | None = None):
         super().__init__(spark, exports)

@@ -65,9 +65,8 @@ def category_trends(
     lines = live_items(wh, excluded).groupBy("order_id", "product_key", "purchase_date_key").agg(
         F.count(F.lit(1)).alias("n"), exact_sum("price").alias("price"), F.sum("rev").alias("rev")
     )
-    cal = wh.calendar(None, ("date_key", "year", "month", "month_name"))
     products = wh.dim_products.select("product_id", "product_category_name_english")
-    joined = lines.join(cal, lines["purchase_date_key"] == cal["date_key"]).join(
+    joined = wh.with_days(lines, "purchase_date_key", ("year", "month", "month_name")).join(
         products, lines["product_key"] == products["product_id"]
     )
     grouped = joined.groupBy("year", "month", "month_name", "product_category_name_english").agg(

@@ -35,9 +35,10 @@ def sales_figures(prefix_orders: str = "total_orders", items: str = "total_items
 
 
 def _by_period(wh: Warehouse, keys: tuple[str, ...], excluded) -> DataFrame:
-    cal = wh.calendar("purchase", ("date_key", "year", "quarter", "month", "month_name"))
     items = live_items(wh, excluded)
-    dated = items.join(cal, items["purchase_date_key"] == cal["purchase_date_key"])
+    dated = wh.with_days(
+        items, "purchase_date_key", ("year", "quarter", "month", "month_name"), prefix="purchase_"
+    )
     grouped = dated.groupBy(*[F.col(f"purchase_{k}").alias(k) for k in keys])
     return grouped.agg(*sales_figures())
 

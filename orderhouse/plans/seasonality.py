@@ -20,10 +20,10 @@ from orderhouse.plans.model_sql import money_mean, pct as sql_pct, with_model
 
 def _dated(wh: Warehouse, how: str = "inner", excluded=EXCLUDED_STATUSES) -> DataFrame:
     orders = order_rows(wh, excluded=excluded)
-    cal = wh.calendar(
-        None, ("date_key", "year", "quarter", "month", "month_name", "day_of_week", "day_name")
+    return wh.with_days(
+        orders, "purchase_date_key",
+        ("year", "quarter", "month", "month_name", "day_of_week", "day_name"), how=how,
     )
-    return orders.join(cal, orders["purchase_date_key"] == cal["date_key"], how)
 
 
 def _figures():

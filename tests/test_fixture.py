@@ -183,3 +183,13 @@ def test_trend_breaks_compare_with_previous_month_with_sales(spark, shop):
     root, wh = shop
     got = {r.month: r.revenue_pct_change for r in seasonality.trend_breaks(spark, root, warehouse=wh).collect()}
     assert got == {2: Decimal("-31.82"), 4: Decimal("-70.67")}
+
+
+def test_explicit_calendar_bounds_drop_and_report_outside_days(spark, shop):
+    root, _ = shop
+    short = Warehouse.load(spark, root, calendar=("2018-01-01", "2018-02-28"))
+    months = [r.month for r in revenue.revenue_by_month(spark, root, warehouse=short).collect()]
+    assert months == [2, 1]
+    unmapped = W.audit_unmapped_dates(spark, root, warehouse=short).first()
+    assert unmapped.unmapped_purchases == 2 and unmapped.unmapped_estimates == 3
+    assert short.dim_date.count() == 59
