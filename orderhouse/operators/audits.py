@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderhouse.functions import date_key, exact_sum, is_blank, parse_date, parse_money
+from orderhouse.functions import date_key, exact_sum, is_blank, parse_date, parse_money, parse_timestamp
 from orderhouse.operators.orders import LIFECYCLE_COLUMNS
 
 UNMAPPED_NAMES = (
@@ -153,3 +153,45 @@ def reconcile_orders_full(items_fact: DataFrame, payments_fact: DataFrame,
         .otherwise("mismatch").alias("status"),
     )
     return out.filter(F.abs("difference") > F.lit(tolerance).cast("decimal(3,2)"))
+
+
+def timestamp_bounds(orders: DataFrame) -> DataFrame:
+    """Earliest and latest parsed lifecycle timestamp over every order row (NULLs ignored)."""
+    names = [f"_t{i}" for i in range(len(LIFECYCLE_COLUMNS))]
+    parsed = orders.select(*[parse_timestamp(c).alias(n) for c, n in zip(LIFECYCLE_COLUMNS, names)])
+    extremes = parsed.agg(*[F.min(n).alias(f"{n}_lo") for n in names], *[F.max(n).alias(f"{n}_hi") for n in names])
+    return extremes.select(
+        F.least(*[f"{n}_lo" for n in names]).alias("true_global_min"),
+        F.greatest(*[f"{n}_hi" for n in names]).alias("true_global_max"),
+    )
+
+
+def calendar_summary(calendar: DataFrame) -> DataFrame:
+    """Calendar size and first and last day."""
+    return calendar.agg(
+        F.count(F.lit(1)).alias("total_records"), F.min("full_date").alias("min_date"),
+        F.max("full_date").alias("max_date"),
+    )
+
+
+def unmapped_purchases(orders: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Order rows with a non-blank purchase value that maps to no calendar day."""
+    return unmapped_dates(orders, calendar).select(F.col("unmapped_purchases").alias("unmapped_orders"))
+
+
+def item_totals(fact: DataFrame) -> DataFrame:
+    """Control totals of the item fact; total_revenue is price without freight."""
+    zero = F.lit(0).cast("decimal(20,2)")
+    return fact.agg(
+        F.count(F.lit(1)).alias("total_fact_rows"),
+        F.coalesce(exact_sum("price"), zero).alias("total_revenue"),
+        F.coalesce(exact_sum("freight_value"), zero).alias("total_freight"),
+    )
+
+
+def payment_totals(fact: DataFrame) -> DataFrame:
+    """Control totals of the payment fact."""
+    return fact.agg(
+        F.count(F.lit(1)).alias("total_fact_rows"),
+        F.coalesce(exact_sum("payment_value"), F.lit(0).cast("decimal(20,2)")).alias("total_payment_value"),
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderhouse.functions import live, pct, ratio
+from orderhouse.functions import pct, ratio
 from orderhouse.functions.measures import EXCLUDED_STATUSES
 from orderhouse.plans.base import model
 from orderhouse.plans.customers import order_rows

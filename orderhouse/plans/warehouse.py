@@ -108,6 +108,33 @@ def dimension_counts(spark: SparkSession, root: str | None, *, warehouse: Wareho
     return C._union(parts)
 
 
+def audit_date_bounds(spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None) -> DataFrame:
+    """Earliest and latest lifecycle timestamp over all order rows, the calendar's span."""
+    wh = model(spark, root, warehouse)
+    return audits.timestamp_bounds(wh.export("src_orders"))
+
+
+def audit_calendar(spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None) -> DataFrame:
+    """Calendar size and first and last day."""
+    return audits.calendar_summary(model(spark, root, warehouse).dim_date)
+
+
+def audit_unmapped_purchases(spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None) -> DataFrame:
+    """Order rows whose non-blank purchase value maps to no calendar day."""
+    wh = model(spark, root, warehouse)
+    return audits.unmapped_purchases(wh.export("src_orders"), wh.dim_date)
+
+
+def audit_item_totals(spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None) -> DataFrame:
+    """Rows, price total and freight total of the item fact."""
+    return audits.item_totals(model(spark, root, warehouse).fact_order_items)
+
+
+def audit_payment_totals(spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None) -> DataFrame:
+    """Rows and value total of the payment fact."""
+    return audits.payment_totals(model(spark, root, warehouse).fact_order_payments)
+
+
 def audit_unmapped_dates(spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Non-blank lifecycle values that map to no calendar day, per role."""
     wh = model(spark, root, warehouse)
@@ -310,6 +337,10 @@ def write_fact_layout(
 
 
 AUDITS = (
+    ("audit_date_bounds", audit_date_bounds),
+    ("audit_calendar", audit_calendar),
+    ("audit_item_totals", audit_item_totals),
+    ("audit_payment_totals", audit_payment_totals),
     ("audit_unmapped_dates", audit_unmapped_dates),
     ("reconcile_items", reconcile_items),
     ("reconcile_payments", reconcile_payments),
@@ -440,3 +471,27 @@ SELECT coalesce(it.order_id, pt.order_id) AS order_id,
 FROM it FULL JOIN pt ON it.order_id = pt.order_id
 WHERE abs(coalesce(items_total, 0) - coalesce(payments_total, 0)) > 0.01
 """)
+
+_ts_list = ", ".join(sql.ts(raw) for raw, _ in LIFECYCLE)
+AUDIT_DATE_BOUNDS_SQL = f"SELECT min(least({_ts_list})) AS true_global_min, max(greatest({_ts_list})) AS true_global_max FROM src_orders"
+
+AUDIT_CALENDAR_SQL = with_model(
+    "SELECT count(*) AS total_records, min(full_date) AS min_date, max(full_date) AS max_date FROM dim_date"
+)
+
+AUDIT_UNMAPPED_PURCHASES_SQL = with_model(f"""
+SELECT count(*) FILTER (WHERE {sql.clean('order_purchase_timestamp')} IS NOT NULL AND
+  ({sql.ts('order_purchase_timestamp')} IS NULL OR
+   {sql.day_key(f"CAST({sql.ts('order_purchase_timestamp')} AS DATE)")} NOT IN (SELECT date_key FROM dim_date))) AS unmapped_orders
+FROM src_orders
+""")
+
+AUDIT_ITEM_TOTALS_SQL = with_model("""
+SELECT count(*) AS total_fact_rows, CAST(coalesce(sum(price), 0) AS DECIMAL(20,2)) AS total_revenue,
+  CAST(coalesce(sum(freight_value), 0) AS DECIMAL(20,2)) AS total_freight FROM fact_order_items
+""")
+
+AUDIT_PAYMENT_TOTALS_SQL = with_model("""
+SELECT count(*) AS total_fact_rows, CAST(coalesce(sum(payment_value), 0) AS DECIMAL(20,2)) AS total_payment_value
+FROM fact_order_payments
+""")

@@ -51,9 +51,16 @@ class OrderLog(Changelog):
     def add(self, rows: DataFrame, batch_id: int) -> None:
         self.write(_latest(rows.select(*ORDER_RAW_COLUMNS), ["order_id"], with_batch=False), batch_id)
 
-    def current_raw(self) -> DataFrame:
-        """The current raw row of every order received so far."""
-        return _latest(self.read(ORDER_RAW), ["order_id"]).drop("batch")
+    def current_raw(self, only: DataFrame | None = None) -> DataFrame:
+        """The current raw row of every order received so far (or of the order_ids in `only`).
+
+        Restricting to `only` happens before the per-order window, so a batch
+        touching few orders ranks only their rows.
+        """
+        rows = self.read(ORDER_RAW)
+        if only is not None:
+            rows = rows.join(only, "order_id", "left_semi")
+        return _latest(rows, ["order_id"]).drop("batch")
 
 
 ORDER_RAW_COLUMNS = [*EXPORT_COLUMNS["src_orders"], ARRIVAL_FILE, ARRIVAL_ROW]
@@ -68,8 +75,12 @@ class ItemLog(Changelog):
             batch_id,
         )
 
-    def current(self) -> DataFrame:
-        return self.read(ITEM_RAW).drop("batch").dropDuplicates(["order_id", "order_item_id"])
+    def current(self, only: DataFrame | None = None) -> DataFrame:
+        """Distinct item rows received so far (or of the order_ids in `only`)."""
+        rows = self.read(ITEM_RAW).drop("batch")
+        if only is not None:
+            rows = rows.join(only, "order_id", "left_semi")
+        return rows.dropDuplicates(["order_id", "order_item_id"])
 
 
 def stream_order_status_upsert(
@@ -191,8 +202,8 @@ def stream_fact_order_items(
         orders.add(rows.filter(F.col("_source") == "orders"), batch_id)
         items.add(rows.filter(F.col("_source") == "items"), batch_id)
         touched = rows.select("order_id").distinct()
-        current = current_orders(orders.current_raw().join(touched, "order_id", "left_semi"))
-        their_items = items.current().join(touched, "order_id", "left_semi")
+        current = current_orders(orders.current_raw(only=touched))
+        their_items = items.current(only=touched)
         build = facts.fact_order_items(their_items, current)
         fact_log.write(build.fact, batch_id)
         held.write(build.quarantine, batch_id)
