@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderhouse.functions import band, pct, ratio
+from orderhouse.operators.joins import salted_lookup
 from orderhouse.plans.base import model
 from orderhouse.plans.model import Warehouse
 from orderhouse.plans.model_sql import count_mean, pct as sql_pct, with_model
@@ -40,9 +41,8 @@ def _with_parties(wh: Warehouse, ships: DataFrame, *extra: str) -> DataFrame:
     customers = wh.dim_customers.select(
         "customer_id", "customer_state", *[F.col(c).alias(f"customer_{c}") for c in extra]
     )
-    return ships.join(sellers, ships["seller_key"] == sellers["seller_id"]).join(
-        customers, ships["customer_key"] == customers["customer_id"]
-    )
+    with_seller = salted_lookup(ships, sellers, "seller_key", "seller_id", ("order_id",))
+    return with_seller.join(customers, with_seller["customer_key"] == customers["customer_id"])
 
 
 def _delivery_figures():
