@@ -193,3 +193,13 @@ def test_explicit_calendar_bounds_drop_and_report_outside_days(spark, shop):
     unmapped = W.audit_unmapped_dates(spark, root, warehouse=short).first()
     assert unmapped.unmapped_purchases == 2 and unmapped.unmapped_estimates == 3
     assert short.dim_date.count() == 59
+
+
+def test_acquisition_counts_buyers_or_only_first_purchases(spark, shop):
+    root, wh = shop
+    every = {r.month: r.new_customer_acquisitions
+             for r in customers.customer_acquisition(spark, root, warehouse=wh).collect()}
+    first = {r.month: r.new_customer_acquisitions
+             for r in customers.customer_acquisition(spark, root, warehouse=wh, first_purchase_only=True).collect()}
+    assert every == {1: 1, 2: 2, 4: 1}
+    assert first == {1: 1, 2: 1, 4: 1}
