@@ -100,7 +100,7 @@ def mix_sources(
         marked.join(cuts, "_source")
         .withColumn("_count", (whole + last).cast("int")).where("_count > 0")
         .withColumn("reading", F.explode(F.sequence(F.lit(0), F.col("_count") - 1)))
-        .withColumn("place", (F.col("reading") + (order(F.col("reading")) + _unit(F.col(id_column), F.col("reading")) / BLOCKS)
-                              * F.least(F.lit(1.0), F.col("times") - F.col("reading"))) / F.greatest("times", F.col("_count")))
+        .withColumn("place", F.least(F.lit(1 - 1e-9), (
+            F.col("reading") + order(F.col("reading")) + _unit(F.col(id_column), F.col("reading")) / BLOCKS) / F.col("times")))
         .select(*[F.col(c) for c in docs.columns], "reading", "place")
     )
