@@ -46,27 +46,24 @@ def check_unique(tables: dict[str, tuple[DataFrame, Sequence[Sequence[str]]]]) -
 
 
 def missing_references(
-    fact_table: str, fact: DataFrame, fk: str, dim: DataFrame, pk: str, severity: str,
-    broadcast_dim: bool = False,
+    fact_table: str, fact: DataFrame, references: dict[str, tuple[DataFrame, str, str]],
 ) -> DataFrame:
-    """Non-NULL foreign key values of `fact` with no `dim` row, and how many rows carry each.
+    """Non-NULL foreign key values of `fact` without a dimension row, and how many rows carry each.
 
-    The fact is first reduced to one row per key value, so the anti join sees
-    distinct keys only.
+    `references` maps each key column to (dimension, its key, severity). All keys are
+    counted in one pass over the fact, and only their distinct values meet the
+    dimensions.
     """
-    keys = fact.filter(F.col(fk).isNotNull()).groupBy(F.col(fk).alias("_fk")).agg(
-        F.count(F.lit(1)).alias("n")
+    text = lambda c: F.col(c).cast("string")
+    values = fact.select(F.inline(F.array(*[
+        F.struct(F.lit(fk).alias("fk_column"), text(fk).alias("fk_value")) for fk in references
+    ]))).filter(F.col("fk_value").isNotNull()).groupBy("fk_column", "fk_value").agg(F.count(F.lit(1)).alias("n"))
+    targets = _union(
+        dim.select(F.lit(fk).alias("fk_column"), text(pk).alias("fk_value")) for fk, (dim, pk, _) in references.items()
     )
-    targets = dim.select(F.col(pk).alias("_fk")).distinct()
-    if broadcast_dim:
-        targets = F.broadcast(targets)
-    missing = keys.join(targets, "_fk", "left_anti")
-    return missing.select(
-        F.lit(fact_table).alias("fact_table"),
-        F.lit(fk).alias("fk_column"),
-        F.col("_fk").cast("string").alias("fk_value"),
-        "n",
-        F.lit(severity).alias("severity"),
+    severity = F.create_map(*[F.lit(x) for fk, (_, _, level) in references.items() for x in (fk, level)])
+    return values.join(targets, ["fk_column", "fk_value"], "left_anti").select(
+        F.lit(fact_table).alias("fact_table"), "fk_column", "fk_value", "n", severity[F.col("fk_column")].alias("severity")
     )
 
 
@@ -75,17 +72,12 @@ def column_rules(table: str, df: DataFrame, rules: Sequence[tuple[str, str, F.Co
 
     One row per rule with at least one violation: table_name, column_name, rule, n.
     """
-    counts = df.agg(
-        *[F.count(F.when(cond, 1)).alias(f"_r{i}") for i, (_, _, cond) in enumerate(rules)]
-    )
-    stacked = _union(
-        counts.select(
-            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-            F.lit(rule).alias("rule"), F.col(f"_r{i}").alias("n"),
-        )
-        for i, (column, rule, _) in enumerate(rules)
-    )
-    return stacked.filter(F.col("n") > 0)
+    found = F.array(*[
+        F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(rule).alias("rule"),
+                 F.count(F.when(broken, 1)).alias("n"))
+        for column, rule, broken in rules
+    ])
+    return df.agg(found.alias("found")).select(F.inline("found")).filter(F.col("n") > 0)
 
 
 def not_null(column: str) -> tuple[str, str, F.Column]:

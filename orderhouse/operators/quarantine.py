@@ -76,13 +76,12 @@ def judged_rows(table: str, export: DataFrame) -> DataFrame:
     return export.select(*columns, reason(table).alias("reason"))
 
 
-def quarantine_summary(exports: dict[str, DataFrame]) -> DataFrame:
-    """One row per (table_name, reason) with bad_rows, over every export."""
+def reason_counts(judged: dict[str, DataFrame]) -> DataFrame:
+    """One row per (table_name, reason) with bad_rows, over every export's judged rows."""
     parts = [
-        judged_rows(t, df).filter(F.col("reason").isNotNull()).groupBy("reason").agg(
-            F.count(F.lit(1)).alias("bad_rows")
-        ).select(F.lit(t).alias("table_name"), "reason", "bad_rows")
-        for t, df in exports.items()
+        df.filter(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("bad_rows"))
+        .select(F.lit(t).alias("table_name"), "reason", "bad_rows")
+        for t, df in judged.items()
     ]
     out = parts[0]
     for p in parts[1:]:

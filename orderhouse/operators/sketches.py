@@ -20,20 +20,17 @@ SUMMARY_SCHEMA = "key string, counter long, rows long"
 
 def _summarise(k: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
-        rows = 0
+        counts, rows = pd.Series(dtype="int64"), 0
         for batch in batches:
             rows += len(batch)
-            c = batch["key"].value_counts(dropna=True)
-            counts = c if counts is None else counts.add(c, fill_value=0)
-        if counts is None or rows == 0:
+            counts = counts.add(batch["key"].value_counts(dropna=True), fill_value=0)
+            if len(counts) > k:
+                # Misra-Gries reduction: subtract the (k+1)-th largest count from the top k.
+                counts = counts.sort_values(ascending=False, kind="stable")
+                counts = counts.iloc[:k] - counts.iloc[k]
+                counts = counts[counts > 0]
+        if rows == 0:
             return
-        counts = counts.sort_values(ascending=False, kind="stable")
-        if len(counts) > k:
-            # Misra-Gries reduction: subtract the (k+1)-th largest count from the top k.
-            cut = counts.iloc[k]
-            counts = counts.iloc[:k] - cut
-            counts = counts[counts > 0]
         out = pd.DataFrame({"key": counts.index.astype(str), "counter": counts.values.astype("int64")})
         out["rows"] = 0
         yield pd.concat(
@@ -57,9 +54,8 @@ def heavy_hitters(keys: DataFrame, k: int = 2000, min_share: float = 0.0075) ->
     merged = summaries.groupBy("key").agg(
         F.sum("counter").alias("est"), F.sum("rows").alias("_rows")
     )
-    total = merged.filter(F.col("key").isNull()).select(
-        F.lit(1).alias("_one"), F.col("_rows").alias("n")
-    )
+    # Counting rows again is cheaper than a second run of the summaries.
+    total = keys.agg(F.count(F.lit(1)).alias("n")).withColumn("_one", F.lit(1))
     estimates = merged.filter(F.col("key").isNotNull()).withColumn("_one", F.lit(1))
     # `total` is one row: an equi-join on a constant broadcast, not a product of tables.
     joined = estimates.join(F.broadcast(total), "_one")

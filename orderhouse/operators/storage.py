@@ -9,22 +9,27 @@ object stores.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared scratch folder: spark.checkpoint.dir.
 
-    When the session names none (a local test session), a fresh local folder
-    is made and registered as the checkpoint folder.
+    A local session without one gets a fresh local folder, registered as the
+    checkpoint folder. On a cluster that would be a different disk on every
+    machine, so there the setting is required.
     """
     sc = spark.sparkContext
     folder = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not folder:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         folder = tempfile.mkdtemp(prefix="orderhouse-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(folder)
@@ -43,9 +48,18 @@ def _fs(spark: SparkSession, path: str):
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
-                options: dict[str, str] | None = None) -> str:
-    """Write `df` as Parquet at `path`, replacing any table there only once complete."""
+                options: dict[str, str] | None = None, schema: str | None = None) -> str:
+    """Write `df` as Parquet at `path`, replacing any table there only once complete.
+
+    With `schema`, the columns must be the declared ones, in order and type. The old
+    table is set aside for the moment of the switch and put back if it fails.
+    """
     spark = df.sparkSession
+    if schema is not None:
+        declared = [(f.name, f.dataType) for f in StructType.fromDDL(schema)]
+        given = [(f.name, f.dataType) for f in df.schema]
+        if declared != given:
+            raise ValueError(f"{path} is declared as {declared}, not {given}")
     path = path.rstrip("/")
     parent, leaf = path.rsplit("/", 1)
     staged = f"{parent}/_{leaf}.staged-{uuid.uuid4().hex[:12]}"
@@ -58,8 +72,11 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
     retired = None
     if fs.exists(target):
         retired = jvm.org.apache.hadoop.fs.Path(f"{parent}/_{leaf}.retired-{uuid.uuid4().hex[:12]}")
-        fs.rename(target, retired)
+        if not fs.rename(target, retired):
+            raise OSError(f"could not set {path} aside; it is unchanged")
     if not fs.rename(staged_path, target):
+        if retired is not None:
+            fs.rename(retired, target)
         raise OSError(f"could not move {staged} to {path}")
     if retired is not None:
         # The retired copy is the table this call replaced; it was made by this library.

@@ -1,9 +1,9 @@
 """Market-basket analyses: frequent category sets and co-purchased product pairs.
 
-Both mine frequent itemsets with Spark ML's parallel FP-growth, which
-partitions the work by item and never lists every pair inside a basket. The
-support threshold is exact: a set is kept when at least the given number of
-baskets contain all of it.
+Category sets of any size are mined with Spark ML's parallel FP-growth; there are
+few categories. Product pairs are counted directly, because products are many.
+Thresholds are exact: a set is kept when at least the given number of baskets
+contain all of it.
 """
 
 from __future__ import annotations
@@ -74,25 +74,30 @@ def product_copurchase_pairs(
     spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None,
     min_orders: int = 2, excluded=EXCLUDED_STATUSES,
 ) -> DataFrame:
-    """Pairs of different products bought together in at least `min_orders` live orders."""
+    """Pairs of different products bought together in at least `min_orders` live orders.
+
+    Products in fewer orders than that can't be in such a pair and go first. Pairs
+    are formed inside each order, whose size is bounded by what one buyer orders,
+    and counted with partial sums.
+    """
     wh = model(spark, root, warehouse)
-    items = wh.fact_order_items.filter(live("order_status", excluded))
-    baskets = items.groupBy("order_id").agg(F.collect_set("product_key").alias("items"))
-    total = baskets.count()
-    if total == 0:
-        return spark.createDataFrame(
-            [], "product_a string, product_b string, orders_together long, orders_a long, orders_b long"
-        )
-    sets = frequent_sets(baskets, min_orders, total)
-    singles = sets.filter(F.col("size") == 1).select(
-        F.col("items")[0].alias("product"), F.col("baskets").alias("orders")
+    bought = (
+        wh.fact_order_items.filter(live("order_status", excluded) & F.col("product_key").isNotNull())
+        .select("order_id", F.col("product_key").alias("product")).distinct()
     )
-    pairs = sets.filter(F.col("size") == 2).select(
-        F.col("items")[0].alias("product_a"), F.col("items")[1].alias("product_b"),
-        F.col("baskets").alias("orders_together"),
+    orders = bought.groupBy("product").agg(F.count(F.lit(1)).alias("orders")).filter(F.col("orders") >= min_orders)
+    baskets = bought.join(orders.select("product"), "product", "left_semi").groupBy("order_id").agg(
+        F.array_sort(F.collect_list("product")).alias("items")
+    ).filter(F.size("items") > 1)
+    # Each product with those after it in the order's sorted list.
+    first = baskets.select("items", F.posexplode("items").alias("place", "product_a"))
+    pairs = first.select(
+        "product_a", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("product_b")
+    ).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")).filter(
+        F.col("orders_together") >= min_orders
     )
-    a = singles.select(F.col("product").alias("product_a"), F.col("orders").alias("orders_a"))
-    b = singles.select(F.col("product").alias("product_b"), F.col("orders").alias("orders_b"))
+    a = orders.select(F.col("product").alias("product_a"), F.col("orders").alias("orders_a"))
+    b = orders.select(F.col("product").alias("product_b"), F.col("orders").alias("orders_b"))
     return pairs.join(a, "product_a").join(b, "product_b").select(
         "product_a", "product_b", "orders_together", "orders_a", "orders_b"
     )

@@ -66,18 +66,6 @@ def delivery_vs_estimate(
     return top(out, limit, F.col("days_difference").desc(), "order_id", "order_item_id")
 
 
-DELIVERY_VS_ESTIMATE_SQL = with_model("""
-SELECT f.order_id, f.order_item_id, e.full_date AS estimated_delivery_date,
-  a.full_date AS actual_delivery_date, CAST(a.full_date - e.full_date AS INTEGER) AS days_difference,
-  CASE WHEN a.full_date - e.full_date < 0 THEN 'Early' WHEN a.full_date - e.full_date = 0 THEN 'On Time'
-    WHEN a.full_date - e.full_date <= 7 THEN 'Late (1-7 days)' ELSE 'Late (8+ days)' END AS delivery_status,
-  f.order_status
-FROM fact_order_items f JOIN dim_date e ON f.estimated_delivery_date_key = e.date_key
-JOIN dim_date a ON f.customer_delivered_date_key = a.date_key
-ORDER BY days_difference DESC, f.order_id, f.order_item_id LIMIT 100
-""")
-
-
 def on_time_rate(
     spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -105,18 +93,6 @@ def on_time_rate(
     )
 
 
-ON_TIME_RATE_SQL = with_model(f"""
-, g AS (
-  SELECT CASE WHEN a.full_date <= e.full_date THEN 'On Time' ELSE 'Late' END AS delivery_performance,
-    count(DISTINCT f.order_id) AS orders, count(*) AS items
-  FROM fact_order_items f JOIN dim_date e ON f.estimated_delivery_date_key = e.date_key
-  JOIN dim_date a ON f.customer_delivered_date_key = a.date_key GROUP BY 1
-)
-SELECT *, {sql_pct('items', '(SELECT count(*) FROM fact_order_items WHERE customer_delivered_date_key IS NOT NULL)')} AS pct_of_delivered
-FROM g
-""")
-
-
 def fulfillment_cycle(
     spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None,
     limit: int | None = 100,
@@ -138,19 +114,6 @@ def fulfillment_cycle(
     return ranked.drop("order_item_id")
 
 
-FULFILLMENT_CYCLE_SQL = with_model("""
-SELECT f.order_id, CAST(a.full_date - p.full_date AS INTEGER) AS days_to_approve,
-  CAST(c.full_date - a.full_date AS INTEGER) AS days_to_carrier_pickup,
-  CAST(d.full_date - c.full_date AS INTEGER) AS days_carrier_transit,
-  CAST(d.full_date - p.full_date AS INTEGER) AS total_fulfillment_days
-FROM fact_order_items f JOIN dim_date p ON f.purchase_date_key = p.date_key
-JOIN dim_date a ON f.approved_date_key = a.date_key
-JOIN dim_date c ON f.carrier_delivered_date_key = c.date_key
-JOIN dim_date d ON f.customer_delivered_date_key = d.date_key
-ORDER BY total_fulfillment_days DESC, f.order_id, f.order_item_id LIMIT 100
-""")
-
-
 def shipping_delays(
     spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None
 ) -> DataFrame:

@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 
 from orderhouse.operators import dimensions, facts, orders
 from orderhouse.functions import key_to_date as orders_key_to_date
-from orderhouse.sources import read_exports
+from orderhouse.sources import EXPORT_COLUMNS, STAGING_NAMES, read_exports
+
+
+MODEL_TABLES = (
+    "dim_products", "dim_geolocation", "dim_customers", "dim_sellers", "dim_date",
+    "fact_order_items", "fact_order_payments",
+)
 
 
 class Warehouse:
@@ -181,3 +187,22 @@ class StoredWarehouse(Warehouse):
     fact_order_payments = property(lambda self: self._tables["fact_order_payments"])
     item_quarantine = property(lambda self: self._held["fact_order_items"])
     payment_quarantine = property(lambda self: self._held["fact_order_payments"])
+
+    @property
+    def orders(self) -> DataFrame:
+        return self._tables["orders"]
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, exports: str | None = None) -> StoredWarehouse:
+        """A finished build, ready for every analysis without reading the raw exports.
+
+        Audits compare the model with its sources; they read the staging tables, or
+        the raw exports in the folder `exports`. The checks that need the order in
+        which rows arrived need the latter.
+        """
+        folder = folder.rstrip("/")
+        sources = read_exports(spark, exports) if exports else {
+            n: spark.read.parquet(f"{folder}/staging/{STAGING_NAMES[n]}") for n in EXPORT_COLUMNS
+        }
+        tables = {n: spark.read.parquet(f"{folder}/model/{n}") for n in (*MODEL_TABLES, "orders")}
+        return cls(spark, sources, {n: df.drop("purchase_month") for n, df in tables.items()})

@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderhouse.functions import exact_sum, revenue
+from orderhouse.operators import storage
 from orderhouse.plans.base import model
 from orderhouse.plans.model import Warehouse
 from orderhouse.plans.model_sql import with_model
 
 
 def order_summary(
-    spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None
+    spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None, out_dir: str | None = None,
 ) -> DataFrame:
-    """One row per exported order joining its person, dates, items and payments."""
+    """Write the order summary, one row per exported order with its person, dates,
+    items and payments, replacing an earlier one in `out_dir`; return what was written."""
     wh = model(spark, root, warehouse)
     orders = wh.orders.select(
         "order_id", "customer_id", "order_status",
@@ -41,7 +43,7 @@ def order_summary(
         .join(pays, "order_id", "left")
         .join(people, "customer_id", "left")
     )
-    return joined.select(
+    summary = joined.select(
         "order_id", "customer_id", "customer_unique_id", "order_status", "purchase_date",
         "delivered_date", "estimated_date",
         F.datediff("delivered_date", "estimated_date").alias("days_late"),
@@ -51,6 +53,8 @@ def order_summary(
         F.coalesce("payments_total", F.lit(0)).cast("decimal(20,2)").alias("payments_total"),
         F.coalesce("payment_types", F.array().cast("array<string>")).alias("payment_types"),
     )
+    path = storage.write_table(summary, f"{out_dir or storage.run_folder(spark, 'summary')}/order_summary")
+    return spark.read.parquet(path)
 
 
 ORDER_SUMMARY_SQL = with_model("""

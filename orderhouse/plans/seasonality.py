@@ -58,24 +58,6 @@ def seasonality(
     return out.withColumn("avg_order_value", ratio("revenue", "items")).orderBy("period_type")
 
 
-SEASONALITY_SQL = with_model(f"""
-, b AS (
-  SELECT 'by_day_of_week' AS period_type, d.day_name AS period_label, CAST(NULL AS INTEGER) AS period_number,
-    count(DISTINCT f.order_id) AS orders, count(*) AS items, CAST(sum(f.rev) AS DECIMAL(21,2)) AS revenue
-  FROM live_items f JOIN dim_date d ON f.purchase_date_key = d.date_key GROUP BY 1, 2, 3
-  UNION ALL
-  SELECT 'by_month', d.month_name, CAST(d.month AS INTEGER), count(DISTINCT f.order_id), count(*),
-    CAST(sum(f.rev) AS DECIMAL(21,2))
-  FROM live_items f JOIN dim_date d ON f.purchase_date_key = d.date_key GROUP BY 1, 2, 3
-  UNION ALL
-  SELECT 'by_quarter', 'Q' || d.quarter || ' ' || d.year, CAST(d.quarter AS INTEGER), count(DISTINCT f.order_id),
-    count(*), CAST(sum(f.rev) AS DECIMAL(21,2))
-  FROM live_items f JOIN dim_date d ON f.purchase_date_key = d.date_key GROUP BY 1, 2, 3
-)
-SELECT *, {money_mean('revenue', 'items')} AS avg_order_value FROM b ORDER BY period_type
-""")
-
-
 def weekend_vs_weekday(
     spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None,
     excluded=EXCLUDED_STATUSES,
@@ -96,19 +78,6 @@ def weekend_vs_weekday(
     ).orderBy("day_of_week").drop("day_of_week")
 
 
-WEEKEND_VS_WEEKDAY_SQL = with_model(f"""
-, g AS (
-  SELECT d.day_of_week, d.day_name, count(DISTINCT f.order_id) AS orders, count(*) AS items,
-    CAST(sum(f.rev) AS DECIMAL(21,2)) AS revenue
-  FROM live_items f JOIN dim_date d ON f.purchase_date_key = d.date_key GROUP BY 1, 2
-)
-SELECT CASE WHEN day_of_week IN (1, 7) THEN 'Weekend' ELSE 'Weekday' END AS day_type, day_name,
-  orders, items, revenue, {money_mean('revenue', 'items')} AS avg_order_value,
-  {sql_pct('orders', '(SELECT count(DISTINCT order_id) FROM live_items)')} AS pct_of_total_orders
-FROM g ORDER BY day_of_week
-""")
-
-
 def trend_breaks(
     spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None,
     threshold_pct: int = 20, excluded=EXCLUDED_STATUSES,

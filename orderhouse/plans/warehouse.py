@@ -15,16 +15,11 @@ from orderhouse.operators.dimensions import PRODUCT_MEASURES
 from orderhouse.operators.orders import LIFECYCLE, latest_rows
 from orderhouse.plans.base import model
 from orderhouse.plans import model_sql as sql
-from orderhouse.plans.model import StoredWarehouse, Warehouse
+from orderhouse.plans.model import MODEL_TABLES, StoredWarehouse, Warehouse
 from orderhouse.plans.model_sql import with_model
+from orderhouse.plans.order_summary import order_summary
 from orderhouse.sources import EXPORT_COLUMNS, STAGING_NAMES
 
-MODEL_TABLES = (
-    "dim_products", "dim_geolocation", "dim_customers", "dim_sellers", "dim_date",
-    "fact_order_items", "fact_order_payments",
-)
-
-
 def _table(wh: Warehouse, name: str) -> DataFrame:
     return getattr(wh, name)
 
@@ -33,49 +28,89 @@ def load_raw_exports(
     spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Row count of each staging table; with out_dir, also (re)write the staging tables."""
+    """Write the eight staging tables and return their row counts."""
     wh = model(spark, root, warehouse)
-    exports = {n: wh.export(n).select(*EXPORT_COLUMNS[n]) for n in EXPORT_COLUMNS}
-    if out_dir is not None:
-        for name, df in exports.items():
-            storage.write_table(df, f"{out_dir}/{STAGING_NAMES[name]}")
-        exports = {n: spark.read.parquet(f"{out_dir}/{STAGING_NAMES[n]}") for n in EXPORT_COLUMNS}
+    out_dir = out_dir or storage.run_folder(spark, "staging")
+    exports = {}
+    for name, columns in EXPORT_COLUMNS.items():
+        schema = ", ".join(f"{c} string" for c in columns)
+        path = storage.write_table(wh.export(name).select(*columns), f"{out_dir}/{STAGING_NAMES[name]}", schema=schema)
+        exports[name] = spark.read.schema(schema).parquet(path)
     return audits.staging_counts(exports, STAGING_NAMES)
 
 
-def build_dim_products(spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None) -> DataFrame:
-    """The product dimension."""
-    return model(spark, root, warehouse).dim_products
+# What a build writes beside its table: the staging rows it is compared with.
+COUNTED = {"dim_products": "src_products", "dim_customers": "src_customers", "dim_sellers": "src_sellers"}
 
 
-def build_dim_geolocation(spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None) -> DataFrame:
-    """The zip-prefix geolocation dimension."""
-    return model(spark, root, warehouse).dim_geolocation
+def _built(wh: Warehouse, name: str, out_dir: str | None) -> DataFrame:
+    """Write one model table and what its build must show, and read the table back.
 
+    Dimensions of exported entities come with `<name>_counts`, facts with their
+    totals and the rows held back. Without out_dir all go to a new shared folder.
+    """
+    out_dir = out_dir or storage.run_folder(wh.spark, name)
+    path = storage.write_table(_table(wh, name), f"{out_dir}/{name}")
+    table = wh.spark.read.parquet(path)
+    if name in COUNTED:
+        counts = side_by_side_counts(wh.export(COUNTED[name]), table, name.removeprefix("dim_"))
+        storage.write_table(counts, f"{out_dir}/{name}_counts")
+    if name == "fact_order_items":
+        storage.write_table(audits.item_totals(table), f"{out_dir}/{name}_totals")
+        storage.write_table(wh.item_quarantine, f"{out_dir}/{name}_quarantine")
+    if name == "fact_order_payments":
+        storage.write_table(audits.payment_totals(table), f"{out_dir}/{name}_totals")
+        storage.write_table(wh.payment_quarantine, f"{out_dir}/{name}_quarantine")
+    return table
+
+
+def build_dim_products(
+    spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None, out_dir: str | None = None,
+) -> DataFrame:
+    """Write the product dimension and return it."""
+    return _built(model(spark, root, warehouse), "dim_products", out_dir)
 
-def build_dim_customers(spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None) -> DataFrame:
-    """The customer dimension with zip coordinates."""
-    return model(spark, root, warehouse).dim_customers
 
+def build_dim_geolocation(
+    spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None, out_dir: str | None = None,
+) -> DataFrame:
+    """Write the zip-prefix geolocation dimension and return it."""
+    return _built(model(spark, root, warehouse), "dim_geolocation", out_dir)
 
-def build_dim_sellers(spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None) -> DataFrame:
-    """The seller dimension with zip coordinates."""
-    return model(spark, root, warehouse).dim_sellers
 
+def build_dim_customers(
+    spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None, out_dir: str | None = None,
+) -> DataFrame:
+    """Write the customer dimension with zip coordinates and return it."""
+    return _built(model(spark, root, warehouse), "dim_customers", out_dir)
 
-def build_dim_date(spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None) -> DataFrame:
-    """The day calendar spanning every lifecycle date of the orders."""
-    return model(spark, root, warehouse).dim_date
+
+def build_dim_sellers(
+    spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None, out_dir: str | None = None,
+) -> DataFrame:
+    """Write the seller dimension with zip coordinates and return it."""
+    return _built(model(spark, root, warehouse), "dim_sellers", out_dir)
+
+
+def build_dim_date(
+    spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None, out_dir: str | None = None,
+) -> DataFrame:
+    """Write the day calendar spanning every lifecycle date of the orders and return it."""
+    return _built(model(spark, root, warehouse), "dim_date", out_dir)
 
 
-def build_fact_order_items(spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None) -> DataFrame:
-    """The item fact."""
-    return model(spark, root, warehouse).fact_order_items
+def build_fact_order_items(
+    spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None, out_dir: str | None = None,
+) -> DataFrame:
+    """Write the item fact and return it."""
+    return _built(model(spark, root, warehouse), "fact_order_items", out_dir)
 
 
-def build_fact_order_payments(spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None) -> DataFrame:
-    """The payment fact."""
-    return model(spark, root, warehouse).fact_order_payments
+def build_fact_order_payments(
+    spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None, out_dir: str | None = None,
+) -> DataFrame:
+    """Write the payment fact and return it."""
+    return _built(model(spark, root, warehouse), "fact_order_payments", out_dir)
 
 
 def side_by_side_counts(staging: DataFrame, dimension: DataFrame, prefix: str) -> DataFrame:
@@ -217,22 +252,16 @@ DATE_KEYS = (
 def check_references(spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Fact foreign keys with no dimension row: errors for dates, warnings otherwise."""
     wh = model(spark, root, warehouse)
-    items, pays = wh.fact_order_items, wh.fact_order_payments
-    cal = wh.dim_date
-    parts = [
-        C.missing_references("fact_order_items", items, k, cal, "date_key", "error", broadcast_dim=True)
-        for k in DATE_KEYS
-    ]
-    parts.append(C.missing_references(
-        "fact_order_payments", pays, "purchase_date_key", cal, "date_key", "error", broadcast_dim=True
+    day = (wh.dim_date, "date_key", "error")
+    customer = (wh.dim_customers, "customer_id", "warning")
+    items = C.missing_references("fact_order_items", wh.fact_order_items, {k: day for k in DATE_KEYS} | {
+        "customer_key": customer,
+        "product_key": (wh.dim_products, "product_id", "warning"),
+        "seller_key": (wh.dim_sellers, "seller_id", "warning"),
+    })
+    return items.unionByName(C.missing_references(
+        "fact_order_payments", wh.fact_order_payments, {"purchase_date_key": day, "customer_key": customer}
     ))
-    parts += [
-        C.missing_references("fact_order_items", items, "customer_key", wh.dim_customers, "customer_id", "warning"),
-        C.missing_references("fact_order_payments", pays, "customer_key", wh.dim_customers, "customer_id", "warning"),
-        C.missing_references("fact_order_items", items, "product_key", wh.dim_products, "product_id", "warning"),
-        C.missing_references("fact_order_items", items, "seller_key", wh.dim_sellers, "seller_id", "warning"),
-    ]
-    return C._union(parts)
 
 
 def _order_raw_flags(wh: Warehouse) -> DataFrame:
@@ -311,10 +340,22 @@ def check_columns(spark: SparkSession, root: str | None, *, warehouse: Warehouse
     return C._union(parts)
 
 
-def quarantine_bad_rows(spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None) -> DataFrame:
-    """Rows unfit to load, counted per export and reason."""
+def quarantine_bad_rows(
+    spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None, out_dir: str | None = None,
+) -> DataFrame:
+    """Write each export's rows split into clean and bad, and count the bad by reason.
+
+    One pass writes both parts of `<out_dir>/<export>`: folder bad=false holds the
+    rows fit to load, bad=true the others with their reason.
+    """
     wh = model(spark, root, warehouse)
-    return quarantine.quarantine_summary({n: wh.export(n) for n in EXPORT_COLUMNS})
+    out_dir = out_dir or storage.run_folder(spark, "judged-rows")
+    judged = {}
+    for name in EXPORT_COLUMNS:
+        rows = quarantine.judged_rows(name, wh.export(name)).withColumn("bad", F.col("reason").isNotNull())
+        path = storage.write_table(rows, f"{out_dir}/{name}", partition_by=("bad",))
+        judged[name] = spark.read.schema(rows.schema).parquet(path)
+    return quarantine.reason_counts(judged)
 
 
 def read_fact_layout(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -357,29 +398,27 @@ def build_warehouse(
     """Build, audit and store the whole model; one row per model table with rows written.
 
     Writes under out_dir (default: a new folder in the session's shared
-    checkpoint folder): the eight staging tables, the seven model tables, the
-    fact layout, the audit results and the quarantined rows. Every table is
+    checkpoint folder): the eight staging tables, the seven model tables (facts by
+    purchase month), the order summary, the audit results and the rows of every
+    export split into clean and bad. `StoredWarehouse.open` reads the result. Every table is
     replaced atomically, so a rerun, or a restart after a stop at any point,
     leaves the same tables and never appends twice.
     """
     wh = model(spark, root, warehouse)
     out_dir = (out_dir or storage.run_folder(spark, "warehouse")).rstrip("/")
     load_raw_exports(spark, root, warehouse=wh, out_dir=f"{out_dir}/staging")
-
     for name in MODEL_TABLES:
-        storage.write_table(_table(wh, name), f"{out_dir}/model/{name}")
-    written = {name: spark.read.parquet(f"{out_dir}/model/{name}") for name in MODEL_TABLES}
+        if name.startswith("fact_"):
+            storage.write_fact_layout(_table(wh, name), f"{out_dir}/model/{name}")
+        else:
+            storage.write_table(_table(wh, name), f"{out_dir}/model/{name}")
+    storage.write_table(wh.orders, f"{out_dir}/model/orders")
     # Everything after this point reads the stored model instead of rebuilding it.
-    stored = StoredWarehouse(spark, wh.exports, written)
-
-    for name in ("fact_order_items", "fact_order_payments"):
-        storage.write_fact_layout(written[name], f"{out_dir}/layout/{name}")
+    stored = StoredWarehouse(spark, wh.exports, StoredWarehouse.open(spark, out_dir)._tables)
     storage.write_table(wh.item_quarantine, f"{out_dir}/quarantine/fact_order_items")
     storage.write_table(wh.payment_quarantine, f"{out_dir}/quarantine/fact_order_payments")
-    for name in EXPORT_COLUMNS:
-        judged = quarantine.judged_rows(name, wh.export(name))
-        storage.write_table(judged.filter(F.col("reason").isNotNull()), f"{out_dir}/quarantine/rows/{name}")
-        storage.write_table(judged.filter(F.col("reason").isNull()).drop("reason"), f"{out_dir}/clean/{name}")
+    quarantine_bad_rows(spark, root, warehouse=stored, out_dir=f"{out_dir}/rows")
+    order_summary(spark, root, warehouse=stored, out_dir=out_dir)
     for name, job in AUDITS:
         storage.write_table(job(spark, root, warehouse=stored).coalesce(1), f"{out_dir}/audits/{name}")
     storage.write_table(
@@ -387,7 +426,7 @@ def build_warehouse(
     )
 
     counts = [
-        written[name].agg(F.count(F.lit(1)).alias("row_count")).select(
+        _table(stored, name).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"
         )
         for name in MODEL_TABLES

@@ -13,10 +13,11 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from orderhouse.plans import customers, fulfilment, payments, revenue, sellers, seasonality
+from orderhouse.plans import baskets, customers, fulfilment, payments, predictive, products, revenue, sellers, seasonality
 from orderhouse.plans import warehouse as W
-from orderhouse.plans.model import Warehouse
+from orderhouse.plans.model import StoredWarehouse, Warehouse
 from orderhouse.sources import EXPORT_COLUMNS
 
 ROWS = {
@@ -203,3 +204,104 @@ def test_acquisition_counts_buyers_or_only_first_purchases(spark, shop):
              for r in customers.customer_acquisition(spark, root, warehouse=wh, first_purchase_only=True).collect()}
     assert every == {1: 1, 2: 2, 4: 1}
     assert first == {1: 1, 2: 1, 4: 1}
+
+
+def text(df, *columns):
+    """The rows in their order, values as text."""
+    return [tuple(str(v) for v in r) for r in (df.select(*columns) if columns else df).collect()]
+
+
+# (job, options, columns, rows), worked out by hand from ROWS; in order where a job sorts its rows.
+UNSORTED = (fulfilment.on_time_rate, seasonality.seasonality)
+WORKED = [
+    (revenue.revenue_by_year, {}, (), ["2018,3,4,280.00,30.50,310.50,None"]),
+    (revenue.revenue_by_month, {}, (), [
+        "2018,4,April,1,1,30.00,3.00,33.00", "2018,2,February,1,1,100.00,12.50,112.50", "2018,1,January,1,2,150.00,15.00,165.00"]),
+    (revenue.order_value_by_segment, {}, ("segment_type", "segment_id", "order_count", "avg_order_value", "total_spend"), [
+        "by_category,books,2,111.25,222.50", "by_category,jogos,1,55.00,55.00", "by_category,unknown,1,33.00,33.00",
+        "by_customer,c1,2,138.75,277.50", "by_customer,c3,1,33.00,33.00", "by_seller,s1,3,85.17,255.50", "by_seller,s2,1,55.00,55.00"]),
+    (customers.customer_geography, {}, (), ["SP,sao paulo,1,2,277.50,-23.5500,-46.6500", "MG,sem mapa,1,1,33.00,None,None"]),
+    (customers.customer_churn, {"as_of": "2018-06-01"}, (), ["At Risk (31-90 days),1,50.00", "Dormant (91-180 days),1,50.00"]),
+    (products.product_ranking, {}, ("product_key", "units_sold", "total_revenue", "avg_price", "revenue_rank"), [
+        "p1,2,222.50,100.00,1", "p2,1,55.00,50.00,2", "p3,1,33.00,30.00,3"]),
+    (products.category_trends, {}, ("month", "product_category_name_english", "units_sold", "revenue"), [
+        "1,books,1,110.00", "1,jogos,1,55.00", "2,books,1,112.50", "4,unknown,1,33.00"]),
+    (products.product_attributes, {"min_units": 1}, ("product_id", "product_weight_g", "units_sold", "total_revenue"), ["p1,500,2,222.50"]),
+    (sellers.seller_geography, {}, (), ["SP,sao paulo,1,2,3,255.50,-23.5500,-46.6500", "PR,sem mapa,1,1,1,55.00,None,None"]),
+    (sellers.seller_reliability, {"min_orders": 0}, ("seller_id", "total_orders", "cancelled_orders", "cancellation_rate", "on_time_delivery_rate"), [
+        "s1,3,0,0.00,50.00", "s2,2,2,100.00,100.00"]),
+    (payments.payment_value_bands, {}, (), [
+        "Under $50,3,3,97.00,32.33,23.12", "$100-$250,2,2,262.51,131.26,62.58", "$50-$100,1,1,60.00,60.00,14.30"]),
+    (payments.multi_payment_orders, {}, (), ["Single Payment,4,63.63,254.51,80.00", "2-3 Payments,1,165.00,165.00,20.00"]),
+    (payments.payment_risk, {}, ("payment_type", "total_payment_records", "total_payment_value", "success_rate_pct"), [
+        "credit_card,4,388.00,50.00", "boleto,2,172.51,50.00", "debit_card,1,38.00,0.00", "voucher,2,30.00,100.00"]),
+    (fulfilment.on_time_rate, {}, (), ["Late,1,1,33.33", "On Time,1,2,66.67"]),
+    (seasonality.weekend_vs_weekday, {}, (), ["Weekday,Monday,2,2,145.50,72.75,66.67", "Weekend,Saturday,1,2,165.00,82.50,33.33"]),
+    (seasonality.seasonality, {}, ("period_label", "orders", "items", "revenue"), [
+        "Saturday,1,2,165.00", "Monday,2,2,145.50", "January,1,2,165.00", "February,1,1,112.50", "April,1,1,33.00",
+        "Q1 2018,2,3,277.50", "Q2 2018,1,1,33.00"]),
+]
+
+
+@pytest.mark.parametrize("job,options,columns,expected", WORKED, ids=[w[0].__name__ for w in WORKED])
+def test_worked_results_in_order(spark, shop, job, options, columns, expected):
+    root, wh = shop
+    arranged = sorted if job in UNSORTED else list
+    assert arranged(text(job(spark, root, warehouse=wh, **options), *columns)) == arranged(tuple(line.split(",")) for line in expected)
+
+
+def changed(spark, wh, name, column, values):
+    """The shop with other values of one export column, by the first column's value."""
+    exports = dict(wh.exports)
+    key = exports[name].columns[0]
+    cases = F.coalesce(*[F.when(F.col(key) == k, F.lit(v)) for k, v in values.items()], F.col(column))
+    exports[name] = exports[name].withColumn(column, cases)
+    return Warehouse(spark, exports)
+
+
+def test_forecast_uses_all_months_and_no_stray_years(spark, shop):
+    root, wh = shop
+    got = {r.product_category_name_english: r for r in predictive.category_demand_forecast(
+        spark, root, warehouse=changed(spark, wh, "src_orders", "order_purchase_timestamp", {"o5": "03-04-69 07:00"})).collect()}
+    # books sells 110.00 and 112.50 in months 1 and 2 of 4.
+    assert (got["books"].forecast_month, got["books"].months_with_sales, got["books"].trend_per_month) == (5, 2, -44.25)
+    stray = changed(spark, wh, "src_orders", "order_purchase_timestamp", {"o4": "02-04-69 12:00"})
+    got = {r.product_category_name_english: r for r in predictive.category_demand_forecast(spark, root, warehouse=stray).collect()}
+    assert "unknown" not in got and (got["books"].forecast_year, got["books"].forecast_month) == (2018, 3)
+
+
+def test_pairs_of_two_large_orders(spark, shop):
+    root, wh = shop
+    rows = [(o, str(i), f"p{i:02}", "s1", "", "1.00", "0.00") for o in ("o1", "o2") for i in range(21)]
+    exports = dict(wh.exports, src_order_items=spark.createDataFrame(rows, ", ".join(f"{c} string" for c in EXPORT_COLUMNS["src_order_items"])))
+    pairs = baskets.product_copurchase_pairs(spark, root, warehouse=Warehouse(spark, exports))
+    assert pairs.count() == 210 and pairs.filter("orders_together <> 2 or product_a >= product_b").count() == 0
+
+
+def test_checks_find_what_is_wrong(spark, shop):
+    root, wh = shop
+    missing = changed(spark, wh, "src_order_items", "product_id", {"o1": "p8"})
+    assert text(W.check_references(spark, root, warehouse=missing)) == [("fact_order_items", "product_key", "p8", "2", "warning")]
+    bad = changed(spark, wh, "src_products", "product_weight_g", {"p1": "heavy", "p2": "-5"})
+    found = set(text(W.check_columns(spark, root, warehouse=bad)))
+    assert ("dim_products", "product_weight_g", "unparsed", "2") in found
+    twice = dict(wh.exports, src_sellers=wh.exports["src_sellers"].unionByName(wh.exports["src_sellers"].limit(1)))
+    assert [r[:1] + r[-1:] for r in text(W.check_unique(spark, root, warehouse=Warehouse(spark, twice)))][0][1] == "2"
+
+
+def test_quarantine_splits_every_export(spark, shop, scratch_dir):
+    root, wh = shop
+    bad = changed(spark, wh, "src_order_items", "price", {"o2": "12,5", "o4": ""})
+    assert text(W.quarantine_bad_rows(spark, root, warehouse=bad, out_dir=scratch_dir)) == [("src_order_items", "bad_money", "2")]
+    stored = spark.read.parquet(f"{scratch_dir}/src_order_items")
+    assert stored.filter("bad = 'true'").count() == 2 and stored.filter("bad = 'false'").count() == 5
+
+
+def test_analyses_read_a_finished_build(spark, shop, scratch_dir):
+    root, wh = shop
+    W.build_warehouse(spark, root, warehouse=wh, out_dir=scratch_dir)
+    opened = StoredWarehouse.open(spark, scratch_dir)
+    for job in (revenue.revenue_by_month, customers.customer_geography, fulfilment.fulfillment_cycle):
+        result = job(spark, None, warehouse=opened)
+        assert text(result) == text(job(spark, root, warehouse=wh))
+        assert all("/model/" in f for f in result.inputFiles())

@@ -125,3 +125,13 @@ def test_streams_equal_batch_after_a_restart(spark, job):
             F.to_date("customer_delivered_ts").alias("delivered_date"),
         ).withColumn("days_late", F.datediff("delivered_date", "estimated_date")).filter("days_late >= 1")
         assert same_rows(got, late)
+
+
+def test_a_failed_write_leaves_the_old_table(spark, scratch_dir):
+    path = write_table(spark.range(5), f"{scratch_dir}/t", schema="id bigint")
+    broken = spark.range(9).select(F.raise_error(F.lit("stopped midway")).cast("bigint").alias("id"))
+    with pytest.raises(Exception, match="stopped midway"):
+        write_table(broken, path)
+    with pytest.raises(ValueError, match="declared"):
+        write_table(spark.range(5), path, schema="id int")
+    assert spark.read.parquet(path).count() == 5
