@@ -1,11 +1,12 @@
 """Personal data: formats that can be checked, and identifiers found by their context.
 
 Email addresses, IP addresses, card and phone numbers are matched by format. They
-are the seeds of a bootstrapped extraction: the words before and after a seed are
-patterns, and a graph joins patterns with the identifier-like tokens that occur in
-them. Patterns score by the part of their tokens that is known, tokens by the
-patterns they occur in, in turns. Tokens that end with a high score are personal
-data that no format describes, such as an account number.
+are the seeds of a bootstrapped extraction: the word before a whole seed and the
+word after it are patterns, and any word that stands in a pattern is a candidate,
+as are a few words between two patterns. Patterns score by the part of their
+fillers that is known, and count if that is half or more; candidates score by the
+patterns they stand in. Those with a high score are personal data that no format
+describes, such as an account number, and their contexts are patterns in turn.
 """
 
 from __future__ import annotations
@@ -30,7 +31,18 @@ KINDS = (*FORMATS, "context")
 # A token with a digit, from its first character to the next white space.
 TOKEN = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
 
-SPAN = "struct<start:int,rank:int,end:int,match:string,before:string,after:string>"
+GAP = r"[\x20\x09-\x0D]+"
+
+SPAN = "struct<start:int,rank:int,end:int,match:string>"
+
+# Spans found by format are written in private characters, space included: each
+# becomes one word, in its place, that no pattern takes for ordinary text.
+PLAIN = "".join(map(chr, range(0x20, 0x7F)))
+PRIVATE = "".join(chr(0xF0000 + ord(c)) for c in PLAIN)
+IS_PRIVATE = r"[\x{F0020}-\x{F007E}]"
+
+# Most words of a candidate between two patterns.
+LONGEST = 6
 
 
 def _digits(x: Column) -> Column:
@@ -61,18 +73,14 @@ def _valid(kind: str, match: Column) -> Column:
 
 
 def _spans(text: Column, kind: str, pattern: str) -> Column:
-    """The valid matches of a pattern with their code-point places and nearby text."""
+    """The valid matches of a pattern with their code-point places."""
     def placed(found: Column) -> Column:
-        around = F.split(text, pattern)
-        near = F.transform(around, lambda x: F.struct(F.length(x).alias("gap"), F.substring(x, -64, 64).alias("before")))
-        steps = F.zip_with(F.zip_with(near, found, lambda x, m: F.struct(x["gap"].alias("gap"), x["before"].alias("before"), m.alias("match"))),
-                           F.slice(around, 2, F.size(around)), lambda x, y: F.struct(x["gap"].alias("gap"), x["before"].alias("before"), x["match"].alias("match"),
-                                                                       F.substring(y, 1, 64).alias("after")))
+        steps = F.zip_with(F.transform(F.split(text, pattern), F.length), found, lambda gap, m: F.struct(gap.alias("gap"), m.alias("match")))
 
         def step(state: Column, x: Column) -> Column:
             start = state["at"] + x["gap"]
             span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), (start + F.length(x["match"])).alias("end"),
-                            x["match"].alias("match"), x["before"].alias("before"), x["after"].alias("after"))
+                            x["match"].alias("match"))
             return F.struct(
                 (start + F.coalesce(F.length(x["match"]), F.lit(0))).alias("at"),
                 F.when(x["match"].isNotNull() & _valid(kind, x["match"]), F.concat(state["spans"], F.array(span)))
@@ -93,35 +101,122 @@ def _listed(spans: Column) -> Column:
 
 
 def _context(word: Column) -> Column:
-    """A context word without case and outer punctuation."""
-    return F.lower(F.regexp_replace(word, r"^[^\p{L}\p{N}=:#]+|[^\p{L}\p{N}=:#]+$", ""))
-
-
-def _discovered(candidates: DataFrame, rounds: int, confidence: float, support: int) -> DataFrame:
-    """The tokens whose contexts give them away: (token)."""
-    side = lambda name, word: F.struct(F.lit(name).alias("side"), _context(word).alias("word"))
-    links = stored(
-        candidates.select("token", "seed", F.explode(F.array(
-            side("before", F.regexp_extract("before", r"(?<![^\x20\x09-\x0D])([^\x20\x09-\x0D]++)[\x20\x09-\x0D]*$", 1)),
-            side("after", F.regexp_extract("after", r"^[\x20\x09-\x0D]*([^\x20\x09-\x0D]+)", 1)),
-        )).alias("pattern")).where("pattern.word <> ''")
-        .groupBy("pattern", "token").agg(F.max("seed").alias("seed")), "contexts",
+    """A context word without case and outer punctuation; empty for a span found by format."""
+    return F.lower(F.regexp_replace(F.substring(word, 1, 64), r"^[^\p{L}\p{N}=:#]+|[^\p{L}\p{N}=:#]+$", ""))
+
+
+def _sealed(text: Column, spans: Column) -> Column:
+    """The text with its spans in private characters; every character keeps its place."""
+    def step(state: Column, s: Column) -> Column:
+        start = F.greatest(state["at"], s["start"])
+        piece = F.concat(text.substr(state["at"] + 1, start - state["at"]),
+                         F.translate(text.substr(start + 1, s["end"] - start), PLAIN, PRIVATE))
+        fresh = s["end"] > state["at"]
+        return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
+                        F.when(fresh, F.concat(state["pieces"], F.array(piece))).otherwise(state["pieces"]).alias("pieces"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces"))
+    sealed = F.aggregate(spans, start, step, lambda s: F.concat(F.array_join(s["pieces"], ""), text.substr(s["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) == 0, text).otherwise(sealed)
+
+
+def _surrounded(spans: Column, text: Column) -> Column:
+    """(start, end, token, before, after) of each span: the words around the whole of it."""
+    def around(s: Column) -> Column:
+        first = F.greatest(s["start"] - 256, F.lit(0))
+        before = F.split(text.substr(first + 1, s["start"] - first), GAP)
+        after = F.split(text.substr(s["end"] + 1, F.lit(256)), GAP, 3)
+        return F.struct(s["start"].alias("start"), s["end"].alias("end"), s["match"].alias("token"),
+                        _context(F.coalesce(F.get(before, F.size(before) - 2), F.lit(""))).alias("before"),
+                        _context(F.coalesce(F.get(after, F.lit(1)), F.lit(""))).alias("after"))
+    return F.transform(spans, around)
+
+
+def _sides(rows: DataFrame, *columns: str) -> DataFrame:
+    """A row for each side of a candidate that has a context word: (side, word)."""
+    return rows.select(*columns, F.explode(F.array(
+        *[F.struct(F.lit(c).alias("side"), F.col(c).alias("word")) for c in ("before", "after")])).alias("s")
+    ).select(*columns, "s.*").where("word <> ''")
+
+
+def _fillers(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """What stands in the patterns and was not found by format.
+
+    (text_key, place, n, token, before, after): `n` words from word `place` on and
+    the words around them. More than one word needs a pattern on both sides.
+    """
+    words = {"before": [], "after": []}
+    for r in patterns.select("side", "word").collect():
+        words[r.side].append(r.word)
+
+    def standing(w: Column, c: Column) -> Column:
+        places = lambda side, step: F.array_compact(F.transform(c, lambda x, i: F.when(x.isin(words[side]), i + step)))
+        row = lambda i, n: F.struct(
+            i.alias("place"), n.alias("n"), F.array_join(F.slice(w, i + 1, n), " ").alias("token"),
+            F.coalesce(F.get(c, i - 1), F.lit("")).alias("before"), F.coalesce(F.get(c, i + n), F.lit("")).alias("after"))
+        inside = lambda i: (i >= 0) & (i < F.size(w))
+        more = lambda i: F.transform(F.filter(F.array(*map(F.lit, range(2, LONGEST + 1))), lambda n: F.get(c, i + n).isin(words["after"])), lambda n: row(i, n))
+        return let(places("before", 1), lambda lead: F.concat(
+            F.transform(F.filter(F.array_union(lead, places("after", -1)), inside), lambda i: row(i, F.lit(1))),
+            F.flatten(F.transform(F.filter(lead, inside), more))))
+
+    found = let(F.split("sealed", GAP), lambda w: let(F.transform(w, _context), lambda c: standing(w, c)))
+    return texts.select("text_key", F.explode(found).alias("f")).select("text_key", "f.*").where(
+        (F.col("token") != "") & ~F.col("token").rlike(IS_PRIVATE))
+
+
+def _placed(fillers: DataFrame, texts: DataFrame) -> DataFrame:
+    """The code-point places of fillers: (text_key, start, end)."""
+    rest = F.element_at(F.split("sealed", GAP, F.col("place") + 1), -1)
+    parts = F.split("rest", GAP, F.col("n") + 1)
+    beyond = F.when(F.size(parts) > F.col("n"), F.length(F.element_at(parts, -1))).otherwise(0)
+    own = F.regexp_replace(F.col("rest").substr(F.lit(1), F.length("rest") - beyond), GAP + "$", "")
+    return (
+        fillers.select("text_key", "place", "n").distinct().join(texts.select("text_key", "sealed"), "text_key")
+        .select("text_key", "n", F.length("sealed").alias("size"), rest.alias("rest"))
+        .select("text_key", (F.col("size") - F.length("rest")).alias("start"), F.length(own).alias("length"))
+        .select("text_key", "start", (F.col("start") + F.col("length")).alias("end"))
     )
-    scores = links.groupBy("token").agg(F.max("seed").cast("double").alias("score"))
+
+
+def _discovered(matched: DataFrame, rounds: int, confidence: float, support: int) -> DataFrame:
+    """Places of what its contexts give away: (text_key, start, end)."""
+    spans = lambda column: matched.select("text_key", F.explode(column).alias("t")).select("text_key", "t.*")
+    pattern = ["side", "word"]
+    known = stored(_sides(spans("seeds"), "token").distinct(), "known-contexts")
+    places = matched.select("text_key", F.lit(0).alias("start"), F.lit(0).alias("end")).limit(0)
+
+    def others(fillers: DataFrame) -> DataFrame:
+        """How many distinct words in each pattern are not known."""
+        return (_sides(fillers.where("n = 1"), "token").distinct().join(known, [*pattern, "token"], "left_anti")
+                .groupBy(*pattern).agg(F.count(F.lit(1)).alias("others")))
+
     for _ in range(rounds):
-        patterns = (
-            links.join(scores, "token").groupBy("pattern")
-            .agg(F.sum("score").alias("known"), F.count(F.lit(1)).alias("tokens"))
-            .where(F.col("known") >= support)
-            .select("pattern", (F.col("known") / (F.col("tokens") + 1)).alias("trust"))
+        patterns = stored(known.groupBy(*pattern).agg(F.count(F.lit(1)).alias("known")).where(F.col("known") >= support), "patterns")
+        # A pattern with too many unknown fillers in some of the texts has too many in all.
+        few = others(_fillers(matched.where("pmod(text_key.h, 64) = 0"), patterns))
+        patterns = stored(patterns.join(few, pattern, "left").where(F.coalesce("others", F.lit(0)) < F.col("known")).drop("others"), "patterns")
+        if patterns.isEmpty():
+            break
+        fillers = stored(_fillers(matched, patterns), "fillers")
+        trusts = stored(
+            patterns.join(others(fillers), pattern, "left").where(F.coalesce("others", F.lit(0)) < F.col("known"))
+            .select(*pattern, (F.col("known") / (F.col("known") + F.coalesce("others", F.lit(0)) + 1)).alias("trust")), "pattern-trusts",
         )
-        scores = stored(
-            links.join(patterns, "pattern", "left").groupBy("token").agg(
-                F.when(F.max("seed"), 1.0).otherwise(1 - F.exp(F.sum(F.log(1 - F.coalesce("trust", F.lit(0.0)))))).alias("score"),
-                F.max("seed").alias("seed"),
-            ), "token-scores",
+        side = lambda name: trusts.where(F.col("side") == name).select(F.col("word").alias(name), F.col("trust").alias(f"{name}_trust"))
+        trusted = stored(
+            fillers.join(side("before"), "before", "left").join(side("after"), "after", "left")
+            .where("before_trust is not null and after_trust is not null or n = 1 and coalesce(before_trust, after_trust) is not null"), "trusted-fillers",
         )
-    return scores.where((F.col("score") >= confidence) & ~F.col("seed")).select("token")
+        scores = trusted.select("token", F.explode(F.array(*[
+            F.struct(F.lit(c).alias("side"), F.col(c).alias("word"), F.col(f"{c}_trust").alias("trust")) for c in ("before", "after")])).alias("p")
+        ).where("p.trust is not null").distinct().groupBy("token").agg((1 - F.exp(F.sum(F.log(1 - F.col("p.trust"))))).alias("score"))
+        found = stored(scores.where(F.col("score") >= confidence).select("token"), "found")
+        here = trusted.join(found, "token", "left_semi")
+        elsewhere = stored(spans("tokens").join(found, "token", "left_semi"), "found-elsewhere")
+        places = stored(places.unionByName(_placed(here, matched)).unionByName(elsewhere.select("text_key", "start", "end")).distinct(), "found-places")
+        known = stored(known.unionByName(_sides(here, "token")).unionByName(_sides(elsewhere, "token")).distinct(), "known-contexts")
+    return places
 
 
 def personal_data(
@@ -132,22 +227,22 @@ def personal_data(
     A span has start, end (code points, end exclusive) and rank, its kind's place
     in KINDS; spans of different kinds may overlap. `rounds` is how often patterns
     and tokens score each other, `confidence` the score a discovered token needs,
-    `support` the known tokens a pattern needs. Null texts have no spans; repeated
-    rows get the same ones. Other columns stay, except one already named pii.
+    `support` the known tokens a pattern needs. A discovered token of 8 characters
+    with 4 digits is marked wherever it stands, a shorter one or one of several
+    words in its patterns only. Null texts have no spans; repeated rows get the
+    same ones. Other columns stay, except one already named pii.
     """
     docs = docs.drop("pii")
     text = F.coalesce(F.col(text_column), F.lit(""))
     row = F.struct(F.length(text), F.xxhash64(text), F.xxhash64(F.lit(1), text)).cast("struct<n:int,h:bigint,g:bigint>")
-    matched = stored(docs.select(
-        row.alias("text_key"), F.sort_array(F.concat(*[_spans(text, k, p) for k, p in FORMATS.items()])).alias("base"),
-        _spans(text, "context", TOKEN).alias("tokens"),
-    ).where((F.size("base") > 0) | (F.size("tokens") > 0)), "personal-data")
-    overlaps = lambda base, s: F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    candidates = matched.select("text_key", F.explode(F.transform("tokens", lambda s: F.struct(
-        *[s[c].alias(c) for c in ("start", "end", "before", "after")], s["match"].alias("token"),
-        overlaps(F.col("base"), s).alias("seed")))).alias("t")).select("text_key", "t.*")
-    new = candidates.where("not seed").join(_discovered(candidates, rounds, confidence, support), "token", "left_semi")
-    found = new.groupBy("text_key").agg(F.collect_set(F.struct(
+    formats = F.sort_array(F.concat(*[_spans(text, k, p) for k, p in FORMATS.items()]))
+    sealed = let(formats, lambda base: F.struct(base.alias("base"), _sealed(text, base).alias("sealed")))
+    matched = stored(
+        docs.where(F.length(text) > 0).select(row.alias("text_key"), sealed.alias("s")).select("text_key", "s.*", let(
+            F.col("s.sealed"), lambda x: F.struct(_surrounded(F.col("s.base"), x).alias("seeds"), _surrounded(_spans(x, "context", TOKEN), x).alias("tokens"))
+        ).alias("t")).select("text_key", "base", "sealed", "t.*"), "personal-data",
+    )
+    found = _discovered(matched, rounds, confidence, support).groupBy("text_key").agg(F.collect_set(F.struct(
         "start", F.lit(KINDS.index("context")).alias("rank"), "end")).alias("new"))
     short = F.transform("base", lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end")))
     spans = matched.where("size(base) > 0").select("text_key", short.alias("base")).dropDuplicates(["text_key"]).join(found, "text_key", "full")

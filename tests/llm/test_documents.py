@@ -86,6 +86,19 @@ def test_personal_data_spans(spark):
     assert cleaned[2] is None and cleaned[3] == ""
 
 
+def test_contexts_of_whole_spans_give_identifiers_away(spark):
+    # Made-up addresses, numbers and identifiers.
+    rows = [(i, f"word{i} write to contact: {chr(97 + i % 26)}{'x' * (i // 26)}@mail.example.com today{i}, please") for i in range(40)]
+    rows += [(100 + i, f"call{i} my line: +1 (555) 555-{1000 + i} anytime or later{i}") for i in range(40)]
+    new = {200: ("one writes to contact: ", "QX-7", " now and then"), 201: ("so my line: ", "12 34 ab", " anytime you like"),
+           202: ("a contact: ", "99887766554433", " is known")}
+    rows += [(i, "".join(parts)) for i, parts in new.items()] + [(300, "QX-7 and 99887766554433 elsewhere")]
+    found = {r.doc_id: r.spans for r in span_report(personal_data(spark.createDataFrame(rows, "doc_id long, text string"))).collect()}
+    for i, (before, token, _) in new.items():
+        assert f"context:{len(before)}:{len(before) + len(token)}" in found[i].split(",")
+    assert found[300] == "context:9:23"
+
+
 def test_mixture_reads_every_document_and_limits_repeats(spark):
     rows = [(i, "a b c d", "big" if i < 3000 else None if i < 3600 else "small") for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
