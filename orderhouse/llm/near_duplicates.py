@@ -56,9 +56,12 @@ def _sketches(width: int, kept: int):
 
 
 def _full_sets(width: int):
+    """The shingles of the rows whose set has the digest that was sketched for their id."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, hashes in enumerate(shingle_sets(batch.column(1), width)):
+                if hashlib.blake2b(hashes.tobytes(), digest_size=16).digest() != batch.column(2)[row].as_py():
+                    continue
                 values = pa.array(hashes.view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, 1), pa.ListArray.from_arrays(pa.array([0, len(hashes)], pa.int32()), values)],
@@ -90,8 +93,8 @@ def _alike(size_a: F.Column, size_b: F.Column, percent: int) -> F.Column:
 def _crowded_links(texts: DataFrame, ids: DataFrame, width: int, percent: int, crowd: int) -> DataFrame:
     """Links among documents whose shared values all lie in crowded lists (see module text)."""
     sets = stored(
-        texts.join(ids, "id", "left_semi").select("id", "text")
-        .mapInArrow(_full_sets(width), "id long, shingles array<long>"), "crowded-sets",
+        texts.join(ids, "id").select("id", "text", "digest")
+        .mapInArrow(_full_sets(width), "id long, shingles array<long>").dropDuplicates(["id"]), "crowded-sets",
     )
     each = sets.select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     known = stored(
@@ -189,7 +192,7 @@ def near_duplicates(
     )
     crowded = stored(
         listed.where(F.col("seen") > crowd).groupBy("id").agg(F.count(F.lit(1)).alias("busy"), F.first("size").alias("size"))
-        .where(F.col("busy") >= need).select("id"), "crowded",
+        .where(F.col("busy") >= need).select("id").join(members.select("id", "digest"), "id"), "crowded",
     )
     if not crowded.isEmpty():
         links = links.unionByName(_crowded_links(texts, crowded, width, percent, crowd))
