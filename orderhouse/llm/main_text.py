@@ -37,7 +37,12 @@ x6,6 o11,0+ o95,2+ o20,0+ o130,0+ x10,2
 x14,14 x22,0 o10,0+ o55,0+ o75,6+ x80,0 x6,3
 """
 
-SKIPPED = "script|style|noscript|template|svg|head|title|textarea|select|button|iframe|object|math"
+# Elements whose content is never markup; without an end tag they run to the end of the page.
+RAW = "script|style|title|textarea|iframe"
+# Elements left out with their content if they have an end tag. Buttons and lists
+# of choices can't be nested, so the next one also ends them.
+SKIPPED = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("noscript", "template", "svg", "object", "math")} | {
+    tag: re.compile(rf"</?{tag}\b[^>]*>", re.I) for tag in ("select", "button")}
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 REGIONS = {tag: "x" for tag in ("nav", "footer", "aside", "form", "menu", "dialog")} | {"article": "a", "main": "a"}
 PAIRED = frozenset("div section ul ol table td th header blockquote dl p li h1 h2 h3 h4 h5 h6".split()) | set(REGIONS)
@@ -47,7 +52,7 @@ OUTSIDE = re.compile(
     r"comments?|disqus|replies|sidebar|side|menu|nav\w*|breadcrumbs?|footer|header|masthead|share|social|related|login|search|form)(?:$|[\s_-])"
 )
 PART = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SKIPPED})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
+    rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
     re.S | re.I,
 )
 NAMED = re.compile(r"(?i)\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))")
@@ -59,6 +64,7 @@ def blocks(page: str) -> list[tuple[str, str, int, int]]:
     pieces: list[tuple[str, bool]] = []
     opened: list[tuple[str, str]] = []
     in_link, at, region = False, 0, "o"
+    unended: set[str] = set()
 
     def close() -> None:
         if pieces:
@@ -67,11 +73,20 @@ def blocks(page: str) -> list[tuple[str, str, int, int]]:
                 out.append((text, region, text.count(" ") + 1, sum(len(p.split()) for p, linked in pieces if linked)))
             pieces.clear()
 
-    for tag in PART.finditer(page):
+    while tag := PART.search(page, at):
         if tag.start() > at:
             pieces.append((page[at : tag.start()], in_link))
         at = tag.end()
         name = (tag[3] or "").lower()
+        if name in SKIPPED:
+            empty = name in ("svg", "math") and tag[4].endswith("/")
+            if not tag[2] and not empty and name not in unended:
+                end = SKIPPED[name].search(page, at)
+                if end is None:
+                    unended.add(name)
+                elif end[0][1] == "/":
+                    at = end.end()
+            continue
         if not name or name in INLINE:
             in_link = in_link if name != "a" else not tag[2]
             continue

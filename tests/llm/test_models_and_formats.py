@@ -58,6 +58,15 @@ def test_main_text():
     assert main_text("", block_tree()) == "" and main_text("<p", block_tree()) == ""
 
 
+def test_main_text_after_elements_without_end_tag():
+    article = "<article><h1>Title</h1><p>First words of the text.<p>Yes.</article>"
+    whole = "Title First words of the text. Yes."
+    for before in ("<head><title>T</title><meta charset=x><body>", '<svg class="i"/>', "<math />", "<button>", "<select>", "<svg>", "<svg><text>no</text></svg>"):
+        assert main_text(f"<html>{before}{article}", block_tree()).endswith(whole), before
+    assert main_text(f"<svg/>{article}<svg><text>no</text></svg>", block_tree()) == whole
+    assert main_text(f"<script>{article}", block_tree()) == ""
+
+
 def test_archives_round_trip_and_skip(spark):
     pages = [(5, "u5", "x" * 200), (2, "u2", "x" * 200), (3, "u3", "short"), (4, "u4", "short"), (6, None, None), (7, "u7", "é" * 60_000)]
     path = tempfile.mkdtemp(prefix="archives-")
