@@ -143,8 +143,8 @@ def outlier_verdicts(
     robust deviations of the documents of its group.
 
     Groups under `least_group` documents are judged together: per first group
-    column, and if that is too small, in one group; a corpus smaller than that
-    rejects nothing by distance. Null texts count as empty, null group values are
+    column, and if that is too small, in one group; if even that is too small, its
+    documents are judged by the estimate of the whole corpus. Null texts count as empty, null group values are
     a group of their own, repeated rows are judged alike, further columns ignored.
     """
     key = lambda columns: F.xxhash64(F.lit(len(columns)), *[x for c in columns for x in (F.col(c).isNull(), F.col(c))])
@@ -162,8 +162,12 @@ def outlier_verdicts(
     groups = stored(sizes.select("fine", F.when(~small, F.col("fine")).when(rest >= least_group, F.col("coarse"))
                                  .otherwise(0).alias("group")), "groups")
     vectors = passing.join(groups, "fine")
-    enough = vectors.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_group).select("group")
-    estimates = stored(robust_estimates(vectors.join(enough, "group")), "robust-estimates")
+    counts = stored(vectors.groupBy("group").agg(F.count(F.lit(1)).alias("n")), "group-sizes")
+    samples = vectors.join(counts.where(F.col("n") >= least_group).select("group"), "group")
+    leftover = counts.where(F.col("n") < least_group).select("group")
+    if not leftover.isEmpty():  # one group at most
+        samples = samples.unionByName(vectors.drop("group").crossJoin(F.broadcast(leftover)))
+    estimates = stored(robust_estimates(samples), "robust-estimates")
     judged = (
         counted.withColumns({f"x_{i}": x for i, x in enumerate(_vector())})
         .join(groups, "fine", "left").join(estimates, "group", "left")

@@ -75,6 +75,14 @@ def test_outliers_are_rejected_and_the_core_is_kept(spark):
     assert outlier_verdicts(docs.limit(0)).count() == 0
 
 
+def test_leftover_documents_are_judged_by_the_whole_corpus(spark):
+    rows = [(i, " ".join(f"word{(i * 7 + k * k) % 997}" for k in range(80)), "en", "web") for i in range(300)]
+    rows += [(400, rows[0][1], "de", "web"), (401, " | ".join(f"W{k}X{k}" for k in range(80)), "de", "web")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id: r.kept for r in outlier_verdicts(docs).collect()}
+    assert kept[400] and not kept[401] and all(kept[i] for i in range(300))
+
+
 def test_personal_data_spans(spark):
     # Made-up addresses and numbers.
     text = "Mail a.b@mail.example.com or é x@y.z.w! at 10.0.0.255, not 1.2.3.256; card 4111 1111 1111 1111, phone +1 (555) 555-0100."
