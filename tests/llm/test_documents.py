@@ -41,14 +41,13 @@ def test_near_duplicates_equal_all_pairs(documents, crowd):
 
 
 def test_repeated_rows_lose_no_links(spark):
-    rows = []
-    for family in range(5):  # two copies of six passages in another order; each passage also stands alone
-        passages = [" ".join(f"f{family}p{p}w{k}" for k in range(60)) for p in range(6)]
-        rows += [(family * 10 + 2 + p, text) for p, text in enumerate(passages)]
-        rows += [(family * 10, " ".join(passages)), (family * 10 + 1, " ".join(reversed(passages)))]
+    # Two copies of six passages in another order; each passage also stands alone, in three near copies.
+    passages = [" ".join(f"p{p}w{k}" for k in range(60)) for p in range(6)]
+    rows = [(10 * p + 10 + j, text + " end" * (j > 0) + str(j) * (j > 0)) for p, text in enumerate(passages) for j in range(3)]
+    rows += [(0, " ".join(passages)), (1, " ".join(reversed(passages)))]
     docs = spark.createDataFrame(rows * 10, "doc_id long, text string")
     found = near_duplicates(docs, width=3, percent=85, crowd=2).distinct().collect()
-    assert {r.doc_id: r.component_id for r in found} == {i: i - (i % 10 == 1) for i, _ in rows}
+    assert {r.doc_id: r.component_id for r in found} == {i: i // 10 * 10 for i, _ in rows}
 
 
 def test_outlier_counts_and_verdicts(spark, documents):
