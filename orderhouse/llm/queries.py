@@ -14,6 +14,9 @@ from orderhouse.llm.mixing import mix_sources
 from orderhouse.llm.near_duplicates import near_duplicates
 from orderhouse.llm.outliers import outlier_verdicts
 from orderhouse.llm.personal_data import personal_data, span_report
+from orderhouse.llm.ranked_search import ranked_search
+from orderhouse.llm.repeated_passages import without_repeats
+from orderhouse.llm.token_links import token_links
 from orderhouse.llm.unigram import encode, load_vocabulary
 from orderhouse.llm.vector_forest import near_vectors
 from orderhouse.llm.warc import archive_pages
@@ -92,3 +95,23 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.when(own, F.sha2("payload", 256)).otherwise(F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
         "record_type", number("refers_to").alias("refers_to"), F.col("target_uri").alias("url"),
     )
+
+
+def first_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is left without passages of 50 words that an earlier one holds."""
+    left = without_repeats(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match each benchmark item."""
+    return ranked_search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def linked_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies meet in every document, and how common their pairs are."""
+    links = token_links(_table(spark, folder, "documents"), vocabulary_file("byte_bpe_50k.json"), vocabulary_file())
+    return links.select(
+        "doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links", "n_best", "count_sum",
+        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"),
+    )

@@ -24,7 +24,8 @@ NOT_ALPHANUMERIC[:128] = True
 for _low, _high in ((48, 57), (65, 90), (97, 122)):
     NOT_ALPHANUMERIC[_low : _high + 1] = False
 
-LOWER = np.arange(256, dtype=np.uint8)
+AS_WRITTEN = np.arange(256, dtype=np.uint8)
+LOWER = AS_WRITTEN.copy()
 LOWER[65:91] += 32
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -65,8 +66,10 @@ def word_starts(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -
     return inside, begins
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(64-bit hash of each lower-cased word, bounds of each row's words)."""
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, separators: np.ndarray, letters: np.ndarray = LOWER,
+) -> tuple[np.ndarray, np.ndarray]:
+    """(64-bit hash of each word, bounds of each row's words); `letters` maps bytes before they are read."""
     inside, begins = word_starts(data, offsets, separators)
     bounds = np.concatenate(([0], np.cumsum(begins)))[offsets]
     at = np.flatnonzero(inside)
@@ -76,7 +79,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -
     length = np.diff(np.append(first, len(at)))
     place = np.arange(len(at)) - np.repeat(first, length)
     powers = np.cumprod(np.full(int(length.max()), _BASE, np.uint64))
-    terms = (LOWER[data[at]].astype(np.uint64) + np.uint64(1)) * powers[place]
+    terms = (letters[data[at]].astype(np.uint64) + np.uint64(1)) * powers[place]
     return mixed(np.add.reduceat(terms, first)), bounds
 
 
