@@ -38,23 +38,26 @@ PRODUCT_MEASURES = (
 UNKNOWN_CATEGORY = "unknown"
 
 
-def dim_products(products: DataFrame, translation: DataFrame) -> DataFrame:
-    """One row per product_id with typed measures and an English category name.
+def typed_products(products: DataFrame) -> DataFrame:
+    """One row per product_id with its category and typed measures."""
+    return products.dropDuplicates(["product_id"]).select(
+        "product_id",
+        clean("product_category_name").alias("product_category_name"),
+        *[parse_whole(raw, non_negative=True).alias(name) for raw, name in PRODUCT_MEASURES],
+    )
+
+
+def named_products(products: DataFrame, translation: DataFrame) -> DataFrame:
+    """Typed products with an English category name: the translation's, else the raw name, else 'unknown'.
 
-    The English name is the translation's; else the raw name; else 'unknown'.
     The translation list is small and does not grow with the data, so it is
     broadcast; a name given twice counts once.
     """
     names = translation.select(
         F.col("product_category_name").alias("_raw_name"), "product_category_name_english"
     ).dropDuplicates(["_raw_name"])
-    base = products.dropDuplicates(["product_id"]).select(
-        "product_id",
-        clean("product_category_name").alias("product_category_name"),
-        *[parse_whole(raw, non_negative=True).alias(name) for raw, name in PRODUCT_MEASURES],
-    )
-    joined = base.join(
-        F.broadcast(names), base["product_category_name"] == names["_raw_name"], "left"
+    joined = products.join(
+        F.broadcast(names), products["product_category_name"] == names["_raw_name"], "left"
     )
     return joined.select(
         "product_id",
@@ -66,6 +69,11 @@ def dim_products(products: DataFrame, translation: DataFrame) -> DataFrame:
     )
 
 
+def dim_products(products: DataFrame, translation: DataFrame) -> DataFrame:
+    """One row per product_id with typed measures and an English category name."""
+    return named_products(typed_products(products), translation)
+
+
 def geolocation_partials(geolocation: DataFrame) -> DataFrame:
     """Per trimmed zip prefix: sums and counts of the 8-place coordinates and the
     greatest trimmed city and state. Partials of disjoint row sets merge by
@@ -115,7 +123,8 @@ def dim_geolocation(geolocation: DataFrame) -> DataFrame:
     return finish_geolocation(geolocation_partials(geolocation))
 
 
-def _with_coordinates(party: DataFrame, zip_column: str, geo: DataFrame) -> DataFrame:
+def with_coordinates(party: DataFrame, zip_column: str, geo: DataFrame) -> DataFrame:
+    """Customers or sellers with the coordinates of their exact zip prefix."""
     coords = geo.select(
         F.col("geolocation_zip_code_prefix").alias("_zip"),
         F.col("geolocation_lat").alias("latitude"),
@@ -127,25 +136,25 @@ def _with_coordinates(party: DataFrame, zip_column: str, geo: DataFrame) -> Data
     )
 
 
+CUSTOMER_COLUMNS = (
+    "customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state",
+)
+SELLER_COLUMNS = ("seller_id", "seller_zip_code_prefix", "seller_city", "seller_state")
+
+
+def trimmed(party: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """The given columns without surrounding white space; blank values are NULL."""
+    return party.select(*[clean(c).alias(c) for c in columns])
+
+
 def dim_customers(customers: DataFrame, geo: DataFrame) -> DataFrame:
     """Every customer, trimmed, with the coordinates of its exact zip prefix."""
-    base = customers.select(
-        *[clean(c).alias(c) for c in (
-            "customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city",
-            "customer_state",
-        )]
-    )
-    return _with_coordinates(base, "customer_zip_code_prefix", geo)
+    return with_coordinates(trimmed(customers, CUSTOMER_COLUMNS), "customer_zip_code_prefix", geo)
 
 
 def dim_sellers(sellers: DataFrame, geo: DataFrame) -> DataFrame:
     """Every seller, trimmed, with the coordinates of its exact zip prefix."""
-    base = sellers.select(
-        *[clean(c).alias(c) for c in (
-            "seller_id", "seller_zip_code_prefix", "seller_city", "seller_state",
-        )]
-    )
-    return _with_coordinates(base, "seller_zip_code_prefix", geo)
+    return with_coordinates(trimmed(sellers, SELLER_COLUMNS), "seller_zip_code_prefix", geo)
 
 
 def calendar_bounds(orders: DataFrame) -> DataFrame:

@@ -29,10 +29,12 @@ PAYMENT_FACT_COLUMNS = (
 
 
 class FactBuild(NamedTuple):
-    """A fact and the distinct source rows set aside because their money is unusable."""
+    """A fact, the distinct source rows set aside because their money is unusable, and
+    the typed rows that wait for an order no export has named yet."""
 
     fact: DataFrame
     quarantine: DataFrame
+    waiting: DataFrame
 
 
 def distinct_items(items: DataFrame) -> DataFrame:
@@ -49,11 +51,10 @@ def distinct_payments(payments: DataFrame) -> DataFrame:
     return payments.repartition("order_id").dropDuplicates(["order_id", "payment_sequential"])
 
 
-def fact_order_items(items: DataFrame, orders: DataFrame) -> FactBuild:
-    """The item fact from the item export and the current orders.
+def typed_items(items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct items with usable money, typed, and the raw values of the others.
 
-    Items whose price or freight is blank or not a plain dot decimal go to the
-    quarantine instead; items whose order was never exported drop out.
+    Price and freight must be plain dot decimals; blank ones are not usable.
     """
     typed = distinct_items(items).select(
         "order_id",
@@ -67,7 +68,6 @@ def fact_order_items(items: DataFrame, orders: DataFrame) -> FactBuild:
         F.col("freight_value").alias("_raw_freight"),
     )
     bad = F.col("price").isNull() | F.col("freight_value").isNull()
-    good = typed.filter(~bad)
     quarantine = typed.filter(bad).select(
         "order_id",
         F.col("_raw_item_id").alias("order_item_id"),
@@ -77,8 +77,13 @@ def fact_order_items(items: DataFrame, orders: DataFrame) -> FactBuild:
         F.col("_raw_freight").alias("freight_value"),
         F.lit("bad_money").alias("reason"),
     )
-    joined = good.join(orders, "order_id", "inner")
-    fact = joined.select(
+    return typed.filter(~bad).drop("_raw_item_id", "_raw_price", "_raw_freight"), quarantine
+
+
+def keyed_items(typed: DataFrame, orders: DataFrame) -> DataFrame:
+    """Item fact rows: typed items with the customer, status and dates of their order."""
+    joined = typed.join(orders, "order_id", "inner")
+    return joined.select(
         "order_id",
         "order_item_id",
         F.lit(None).cast("string").alias("customer_zip_code_prefix"),
@@ -94,15 +99,10 @@ def fact_order_items(items: DataFrame, orders: DataFrame) -> FactBuild:
         "price",
         "freight_value",
     )
-    return FactBuild(fact, quarantine)
 
 
-def fact_order_payments(payments: DataFrame, orders: DataFrame) -> FactBuild:
-    """The payment fact from the payment export and the current orders.
-
-    Payments whose value is blank or not a plain dot decimal go to the
-    quarantine; payments of orders never exported drop out.
-    """
+def typed_payments(payments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct payments with a usable value, typed, and the raw values of the others."""
     typed = distinct_payments(payments).select(
         "order_id",
         parse_whole("payment_sequential").alias("payment_sequential"),
@@ -122,10 +122,13 @@ def fact_order_payments(payments: DataFrame, orders: DataFrame) -> FactBuild:
         F.col("_raw_value").alias("payment_value"),
         F.lit("bad_money").alias("reason"),
     )
-    joined = typed.filter(~bad).join(
-        orders.select("order_id", "customer_id", "purchase_date_key"), "order_id", "inner"
-    )
-    fact = joined.select(
+    return typed.filter(~bad).drop("_raw_sequential", "_raw_installments", "_raw_value"), quarantine
+
+
+def keyed_payments(typed: DataFrame, orders: DataFrame) -> DataFrame:
+    """Payment fact rows: typed payments with the customer and purchase date of their order."""
+    joined = typed.join(orders.select("order_id", "customer_id", "purchase_date_key"), "order_id", "inner")
+    return joined.select(
         "order_id",
         "payment_sequential",
         F.col("customer_id").alias("customer_key"),
@@ -134,4 +137,18 @@ def fact_order_payments(payments: DataFrame, orders: DataFrame) -> FactBuild:
         "payment_installments",
         "payment_value",
     )
-    return FactBuild(fact, quarantine)
+
+
+def _build(typed: DataFrame, quarantine: DataFrame, orders: DataFrame, keyed) -> FactBuild:
+    waiting = typed.join(orders.select("order_id"), "order_id", "left_anti")
+    return FactBuild(keyed(typed, orders), quarantine, waiting)
+
+
+def fact_order_items(items: DataFrame, orders: DataFrame) -> FactBuild:
+    """The item fact from the item export and the current orders."""
+    return _build(*typed_items(items), orders, keyed_items)
+
+
+def fact_order_payments(payments: DataFrame, orders: DataFrame) -> FactBuild:
+    """The payment fact from the payment export and the current orders."""
+    return _build(*typed_payments(payments), orders, keyed_payments)

@@ -9,7 +9,7 @@ the joins to items and payments that follow reuse that partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderhouse.functions import clean, date_key, parse_timestamp
@@ -44,14 +44,31 @@ def latest_rows(orders: DataFrame) -> DataFrame:
     )
 
 
+def _typed(latest: DataFrame, *more: Column) -> DataFrame:
+    ts = [parse_timestamp(raw).alias(f"{name}_ts") for raw, name in LIFECYCLE]
+    typed = latest.select("order_id", "customer_id", status().alias("order_status"), *ts, *more)
+    keys = [date_key(F.to_date(f"{name}_ts")).alias(f"{name}_date_key") for _, name in LIFECYCLE]
+    return typed.select("*", *keys)
+
+
 def current_orders(orders: DataFrame) -> DataFrame:
     """One typed row per order_id: customer, status, five timestamps and date keys.
 
     Columns: order_id, customer_id, order_status, purchase_ts ... estimated_delivery_ts,
     purchase_date_key ... estimated_delivery_date_key.
     """
-    latest = latest_rows(orders)
-    ts = [parse_timestamp(raw).alias(f"{name}_ts") for raw, name in LIFECYCLE]
-    typed = latest.select("order_id", "customer_id", status().alias("order_status"), *ts)
-    keys = [date_key(F.to_date(f"{name}_ts")).alias(f"{name}_date_key") for _, name in LIFECYCLE]
-    return typed.select("*", *keys)
+    return _typed(latest_rows(orders))
+
+
+def arrived_orders(orders: DataFrame, delivery: int = 0) -> DataFrame:
+    """current_orders with `arrived`, the place of each row among all rows ever delivered."""
+    place = F.struct(
+        F.lit(delivery).alias("delivery"), F.col(ARRIVAL_FILE).alias("file"), F.col(ARRIVAL_ROW).alias("row")
+    )
+    return _typed(latest_rows(orders), place.alias("arrived"))
+
+
+def latest_of(orders: DataFrame) -> DataFrame:
+    """One row per order of arrived_orders from several deliveries: the last that arrived."""
+    row = F.max_by(F.struct(*orders.columns), "arrived").alias("row")
+    return orders.groupBy("order_id").agg(row).select("row.*")

@@ -1,19 +1,23 @@
-"""Writing model tables: atomic replacement and the fact layout.
-
-A table is written into a hidden sibling folder first and swapped into place
-only after the write job has committed, so readers never see a partial table
-and a rerun replaces rather than appends. Folder moves go through the Hadoop
-FileSystem of the target path, so the same code serves local disks, HDFS and
-object stores.
+"""Stored tables: several of them replaced together, in one step, and the fact layout.
+
+Every write goes to new files. Which files make up a table is said by a numbered
+record; the newest one counts. A reader therefore sees all of a change or nothing of
+it, and a write that is refused or interrupted leaves every table as it was. Files
+that no record names any more are left for a retention job: a reader may still use
+them. Files are reached through the Hadoop FileSystem of their path, so the same code
+serves local disks, HDFS and object stores. A folder has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,47 +45,152 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
-def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
-                options: dict[str, str] | None = None, schema: str | None = None) -> str:
-    """Write `df` as Parquet at `path`, replacing any table there only once complete.
+def set_down(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` under the shared folder and read it back, for rows that several steps read.
 
-    With `schema`, the columns must be the declared ones, in order and type. The old
-    table is set aside for the moment of the switch and put back if it fails.
+    Cuts the lineage: a lost executor costs a reread of files.
     """
-    spark = df.sparkSession
-    if schema is not None:
-        declared = [(f.name, f.dataType) for f in StructType.fromDDL(schema)]
-        given = [(f.name, f.dataType) for f in df.schema]
-        if declared != given:
-            raise ValueError(f"{path} is declared as {declared}, not {given}")
-    path = path.rstrip("/")
-    parent, leaf = path.rsplit("/", 1)
-    staged = f"{parent}/_{leaf}.staged-{uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("error").options(**(options or {}))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staged)
-    fs, target, jvm = _fs(spark, path)
-    staged_path = jvm.org.apache.hadoop.fs.Path(staged)
-    retired = None
-    if fs.exists(target):
-        retired = jvm.org.apache.hadoop.fs.Path(f"{parent}/_{leaf}.retired-{uuid.uuid4().hex[:12]}")
-        if not fs.rename(target, retired):
-            raise OSError(f"could not set {path} aside; it is unchanged")
-    if not fs.rename(staged_path, target):
-        if retired is not None:
-            fs.rename(retired, target)
-        raise OSError(f"could not move {staged} to {path}")
-    if retired is not None:
-        # The retired copy is the table this call replaced; it was made by this library.
-        fs.delete(retired, True)
-    return path
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@dataclass(frozen=True)
+class Stored:
+    """The files of a table: one folder per part, and the column that splits it into parts."""
+
+    name: str
+    schema: str
+    split: str | None
+    parts: dict[str, str]
+
+    def key(self, value) -> str:
+        """The name of the part that holds `value` of the splitting column."""
+        return f"{self.split}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+
+    def with_parts(self, new: Stored, values: Iterable) -> Stored:
+        """This table after the parts of the given values were written anew."""
+        gone = {self.key(v) for v in values}
+        return Stored(self.name, new.schema, self.split, {k: p for k, p in self.parts.items() if k not in gone} | new.parts)
+
+    def with_rows(self, new: Stored) -> Stored:
+        """This unsplit table with the rows of `new` added."""
+        return Stored(self.name, new.schema, None, self.parts | new.parts)
+
+
+@dataclass(frozen=True)
+class Record:
+    """What a folder held at one moment: its tables, and notes that were stored with them."""
+
+    version: int = 0
+    tables: dict[str, Stored] = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
+
+
+class TableStore:
+    """Named tables under one folder, readable as of their newest record."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder.rstrip("/")
+        self._jvm = spark.sparkContext._jvm
+        self._fs = self._path().getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _path(self, *below: str):
+        return self._jvm.org.apache.hadoop.fs.Path("/".join((self.folder, *below)))
+
+    def record(self) -> Record:
+        """The newest record; an empty one for a new folder."""
+        folder = self._path("_records")
+        names = [s.getPath().getName() for s in self._fs.listStatus(folder)] if self._fs.exists(folder) else []
+        names = sorted(n for n in names if n.endswith(".json"))
+        if not names:
+            return Record()
+        stream = self._fs.open(self._path("_records", names[-1]))
+        try:
+            read = json.loads(self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+        return Record(read["version"], {n: Stored(**t) for n, t in read["tables"].items()}, read["notes"])
+
+    def stage(
+        self, df: DataFrame, name: str, split: tuple[str, Column] | None = None,
+        options: dict[str, str] | None = None, schema: str | None = None,
+    ) -> Stored:
+        """Write `df` to new files that no reader sees before they are published.
+
+        `split` names a column to add and its value; each value gets its own part. With
+        `schema`, the columns must be the declared ones, in order and type.
+        """
+        if schema is not None:
+            declared = [(f.name, f.dataType) for f in StructType.fromDDL(schema)]
+            given = [(f.name, f.dataType) for f in df.schema]
+            if declared != given:
+                raise ValueError(f"{name} is declared as {declared}, not {given}")
+        folder = f"{name}/stored_as=t{uuid.uuid4().hex[:16]}"
+        if split:
+            df = df.withColumn(*split)
+        writer = df.write.mode("error").options(**(options or {}))
+        (writer.partitionBy(split[0]) if split else writer).parquet(f"{self.folder}/{folder}")
+        parts = {folder: folder}
+        if split:
+            found = [s.getPath().getName() for s in self._fs.listStatus(self._path(folder))]
+            parts = {leaf: f"{folder}/{leaf}" for leaf in found if leaf.startswith(f"{split[0]}=")}
+        return Stored(name, df.schema.json(), split[0] if split else None, parts)
+
+    def discard(self, staged: Stored) -> None:
+        """Delete files that this store staged and nobody published."""
+        for part in {"/".join(p.split("/")[: staged.name.count("/") + 2]) for p in staged.parts.values()}:
+            self._fs.delete(self._path(part), True)
+
+    def publish(self, *tables: Stored, notes: dict | None = None, without: Iterable[str] = ()) -> Record:
+        """Replace the given tables, and drop those named in `without`, in one step."""
+        now = self.record()
+        kept = {n: t for n, t in now.tables.items() if n not in set(without)}
+        new = Record(now.version + 1, kept | {t.name: t for t in tables}, now.notes | (notes or {}))
+        text = json.dumps({"version": new.version, "tables": {n: asdict(t) for n, t in new.tables.items()}, "notes": new.notes})
+        draft, final = self._path("_records", f"{uuid.uuid4().hex}.draft"), self._path("_records", f"{new.version:012d}.json")
+        stream = self._fs.create(draft, False)
+        stream.write(bytearray(text.encode()))
+        stream.close()
+        if self._fs.exists(final) or not self._fs.rename(draft, final):
+            raise OSError(f"{self.folder} was changed by another writer; its tables are unchanged by this one")
+        return new
+
+    def write(self, df: DataFrame, name: str, **how) -> DataFrame:
+        """Replace one table and read it back."""
+        staged = self.stage(df, name, **how)
+        self.publish(staged)
+        return self.read(staged)
+
+    def read(self, table: Stored | str, with_split: bool = False) -> DataFrame:
+        """A table by name, or one that was staged; without the column that splits it unless asked for."""
+        if isinstance(table, str):
+            table = self.record().tables[table]
+        schema = StructType.fromJson(json.loads(table.schema))
+        columns = [c for c in schema.names if with_split or c != table.split]
+        if not table.parts:
+            return self.spark.createDataFrame([], schema).select(*columns)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{table.name}")
+        return reader.parquet(*[f"{self.folder}/{p}" for p in table.parts.values()]).select(*columns)
+
+    def rewrite(
+        self, table: Stored, values: list, change: Callable[[DataFrame], DataFrame], write: Callable[[DataFrame], Stored],
+    ) -> Stored:
+        """`table` with the parts of some values written anew from what they hold; others keep their files."""
+        keys = {table.key(v) for v in values}
+        touched = Stored(table.name, table.schema, table.split, {k: p for k, p in table.parts.items() if k in keys})
+        return table.with_parts(write(change(self.read(touched))), values)
+
+    def follow(self, target: Stored, before: Stored, after: Stored, change: Callable[[DataFrame], DataFrame]) -> Stored:
+        """`target` after its source table changed from `before` to `after`.
+
+        Both are split by the same column, which `change` has to keep. Only the parts
+        whose files differ are computed again.
+        """
+        keys = {k for k in before.parts | after.parts if before.parts.get(k) != after.parts.get(k)}
+        source = Stored(after.name, after.schema, after.split, {k: p for k, p in after.parts.items() if k in keys})
+        new = self.stage(change(self.read(source, with_split=True)), target.name, split=(after.split, F.col(after.split)))
+        return Stored(target.name, new.schema, new.split, {k: p for k, p in target.parts.items() if k not in keys} | new.parts)
 
 
 # Parquet writer options: bloom filters on the lookup keys, so reads by one
@@ -92,29 +201,39 @@ LAYOUT_OPTIONS = {
     "parquet.bloom.filter.enabled#seller_key": "true",
 }
 
+LOOKUP_KEYS = ("customer_key", "product_key", "seller_key")
+
 
 def purchase_month(key: str = "purchase_date_key") -> F.Column:
     """The yyyymm part of a yyyymmdd date key (NULL stays NULL)."""
     return (F.col(key) / 100).cast("int")
 
 
-def write_fact_layout(fact: DataFrame, path: str, sort_key: str = "customer_key") -> DataFrame:
-    """Store a fact in one folder per purchase month, sorted by `sort_key` inside files.
+def curve_position(keys: list[str], bits: int = 10) -> Column:
+    """Position on a space-filling curve through the leading hex digits of several ids.
 
-    Range partitioning on (month, sort_key) keeps a busy month spread over many
-    tasks while each task writes into few month folders; the sort gives tight
-    min/max statistics for `sort_key` and the bloom filters cover the other keys.
-    Returns the per-month row counts read back from what was stored.
+    Rows close on the curve are close in every key, so files sorted by it have narrow
+    ranges for all keys at once, not just for the first.
     """
-    spark = fact.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lead = [F.coalesce(F.conv(F.substring(k, 1, 4), 16, 10).try_cast("long"), F.lit(0)) for k in keys]
+    position = F.lit(0).cast("long")
+    for bit in range(15, 15 - bits, -1):
+        for value in lead:
+            position = F.shiftleft(position, 1) + F.getbit(value, F.lit(bit))
+    return position
+
+
+def stage_by_month(store: TableStore, fact: DataFrame, name: str, parts: int | None = None, schema: str | None = None) -> Stored:
+    """Stage a fact in one part per purchase month, arranged for lookups by any of its keys.
+
+    Range partitioning on (month, curve) keeps a busy month spread over many tasks
+    while each task writes into few months; inside a month every file covers a narrow
+    range of customers, products and sellers, and bloom filters cover the rest.
+    """
+    parts = parts or int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [k for k in LOOKUP_KEYS if k in fact.columns] or ["order_id"]
     laid = (
-        fact.withColumn("purchase_month", purchase_month())
-        .repartitionByRange(parts, "purchase_month", sort_key)
-        .sortWithinPartitions("purchase_month", sort_key)
-    )
-    write_table(laid, path, partition_by=("purchase_month",), options=LAYOUT_OPTIONS)
-    stored = spark.read.parquet(path)
-    return stored.groupBy(F.col("purchase_month").cast("int").alias("purchase_month")).agg(
-        F.count(F.lit(1)).alias("row_count")
+        fact.select("*", purchase_month().alias("_month"), curve_position(keys).alias("_curve"))
+        .repartitionByRange(parts, "_month", "_curve").sortWithinPartitions("_month", "_curve").drop("_month", "_curve")
     )
+    return store.stage(laid, name, split=("purchase_month", purchase_month()), options=LAYOUT_OPTIONS, schema=schema)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderhouse.operators import dimensions, facts, orders
+from orderhouse.operators.storage import Stored, TableStore
 from orderhouse.functions import key_to_date as orders_key_to_date
 from orderhouse.sources import EXPORT_COLUMNS, STAGING_NAMES, read_exports
 
@@ -49,6 +50,12 @@ class Warehouse:
         """Model over the exports stored under `root` (one file or folder per export)."""
         return cls(spark, read_exports(spark, root, fmt), calendar)
 
+    def given(self, **tables: DataFrame) -> Warehouse:
+        """This model with some of its tables already built, so the others start from them."""
+        other = Warehouse(self.spark, self.exports, self._calendar)
+        other.__dict__.update(tables)
+        return other
+
     def export(self, name: str) -> DataFrame:
         return self.exports[name]
 
@@ -92,7 +99,7 @@ class Warehouse:
     def _payments(self) -> facts.FactBuild:
         return facts.fact_order_payments(self.exports["src_order_payments"], self.orders)
 
-    @property
+    @cached_property
     def fact_order_items(self) -> DataFrame:
         return self._items.fact
 
@@ -101,6 +108,16 @@ class Warehouse:
         return self._items.quarantine
 
     @property
+    def waiting_items(self) -> DataFrame:
+        """Typed items whose order no export has named yet."""
+        return self._items.waiting
+
+    @property
+    def waiting_payments(self) -> DataFrame:
+        """Typed payments whose order no export has named yet."""
+        return self._payments.waiting
+
+    @cached_property
     def fact_order_payments(self) -> DataFrame:
         return self._payments.fact
 
@@ -192,17 +209,23 @@ class StoredWarehouse(Warehouse):
     def orders(self) -> DataFrame:
         return self._tables["orders"]
 
+    @classmethod
+    def of(cls, store: TableStore, tables: dict[str, Stored], exports: dict[str, DataFrame] | None = None) -> StoredWarehouse:
+        """The model over the given tables of a store."""
+        sources = exports or {n: store.read(tables[f"staging/{STAGING_NAMES[n]}"]) for n in EXPORT_COLUMNS}
+        built = {n: store.read(tables[f"model/{n}"]) for n in (*MODEL_TABLES, "orders")}
+        built["orders"] = built["orders"].drop("arrived")
+        held = {n: store.read(tables[f"quarantine/{n}"]) for n in ("fact_order_items", "fact_order_payments")}
+        return cls(store.spark, sources, built, held)
+
     @classmethod
     def open(cls, spark: SparkSession, folder: str, exports: str | None = None) -> StoredWarehouse:
         """A finished build, ready for every analysis without reading the raw exports.
 
+        All tables are those of one moment, whatever is written to the folder later.
         Audits compare the model with its sources; they read the staging tables, or
         the raw exports in the folder `exports`. The checks that need the order in
         which rows arrived need the latter.
         """
-        folder = folder.rstrip("/")
-        sources = read_exports(spark, exports) if exports else {
-            n: spark.read.parquet(f"{folder}/staging/{STAGING_NAMES[n]}") for n in EXPORT_COLUMNS
-        }
-        tables = {n: spark.read.parquet(f"{folder}/model/{n}") for n in (*MODEL_TABLES, "orders")}
-        return cls(spark, sources, {n: df.drop("purchase_month") for n, df in tables.items()})
+        store = TableStore(spark, folder)
+        return cls.of(store, store.record().tables, read_exports(spark, exports) if exports else None)

@@ -17,12 +17,8 @@ from orderhouse.plans.model import Warehouse
 from orderhouse.plans.model_sql import with_model
 
 
-def order_summary(
-    spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None, out_dir: str | None = None,
-) -> DataFrame:
-    """Write the order summary, one row per exported order with its person, dates,
-    items and payments, replacing an earlier one in `out_dir`; return what was written."""
-    wh = model(spark, root, warehouse)
+def summarized_orders(wh: Warehouse) -> DataFrame:
+    """One row per exported order with its person, dates, items and payments."""
     orders = wh.orders.select(
         "order_id", "customer_id", "order_status",
         F.to_date("purchase_ts").alias("purchase_date"),
@@ -43,7 +39,7 @@ def order_summary(
         .join(pays, "order_id", "left")
         .join(people, "customer_id", "left")
     )
-    summary = joined.select(
+    return joined.select(
         "order_id", "customer_id", "customer_unique_id", "order_status", "purchase_date",
         "delivered_date", "estimated_date",
         F.datediff("delivered_date", "estimated_date").alias("days_late"),
@@ -53,8 +49,14 @@ def order_summary(
         F.coalesce("payments_total", F.lit(0)).cast("decimal(20,2)").alias("payments_total"),
         F.coalesce("payment_types", F.array().cast("array<string>")).alias("payment_types"),
     )
-    path = storage.write_table(summary, f"{out_dir or storage.run_folder(spark, 'summary')}/order_summary")
-    return spark.read.parquet(path)
+
+
+def order_summary(
+    spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None, out_dir: str | None = None,
+) -> DataFrame:
+    """Write the order summary, replacing an earlier one in `out_dir`, and return what was written."""
+    store = storage.TableStore(spark, out_dir or storage.run_folder(spark, "summary"))
+    return store.write(summarized_orders(model(spark, root, warehouse)), "order_summary")
 
 
 ORDER_SUMMARY_SQL = with_model("""

@@ -10,33 +10,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderhouse.functions import clean, is_blank
-from orderhouse.operators import audits, constraints as C, quarantine, storage
+from orderhouse.operators import audits, constraints as C, dimensions, quarantine, storage, upkeep
 from orderhouse.operators.dimensions import PRODUCT_MEASURES
-from orderhouse.operators.orders import LIFECYCLE, latest_rows
+from orderhouse.operators.orders import LIFECYCLE, arrived_orders, latest_rows
+from orderhouse.operators.storage import Stored, TableStore
 from orderhouse.plans.base import model
+from orderhouse.plans.declared import DECLARED
 from orderhouse.plans import model_sql as sql
 from orderhouse.plans.model import MODEL_TABLES, StoredWarehouse, Warehouse
 from orderhouse.plans.model_sql import with_model
-from orderhouse.plans.order_summary import order_summary
+from orderhouse.plans.order_summary import summarized_orders
 from orderhouse.sources import EXPORT_COLUMNS, STAGING_NAMES
 
+
 def _table(wh: Warehouse, name: str) -> DataFrame:
     return getattr(wh, name)
 
 
+def stage_exports(store: TableStore, exports: dict[str, DataFrame]) -> list[Stored]:
+    """The eight staging tables, staged under declared all-string schemas."""
+    return [
+        store.stage(exports[name].select(*columns), f"staging/{STAGING_NAMES[name]}", schema=", ".join(f"{c} string" for c in columns))
+        for name, columns in EXPORT_COLUMNS.items()
+    ]
+
+
 def load_raw_exports(
     spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Write the eight staging tables and return their row counts."""
     wh = model(spark, root, warehouse)
-    out_dir = out_dir or storage.run_folder(spark, "staging")
-    exports = {}
-    for name, columns in EXPORT_COLUMNS.items():
-        schema = ", ".join(f"{c} string" for c in columns)
-        path = storage.write_table(wh.export(name).select(*columns), f"{out_dir}/{STAGING_NAMES[name]}", schema=schema)
-        exports[name] = spark.read.schema(schema).parquet(path)
-    return audits.staging_counts(exports, STAGING_NAMES)
+    store = TableStore(spark, out_dir or storage.run_folder(spark, "staging"))
+    staged = stage_exports(store, wh.exports)
+    store.publish(*staged)
+    return audits.staging_counts(dict(zip(EXPORT_COLUMNS, map(store.read, staged))), STAGING_NAMES)
 
 
 # What a build writes beside its table: the staging rows it is compared with.
@@ -44,23 +52,28 @@ COUNTED = {"dim_products": "src_products", "dim_customers": "src_customers", "di
 
 
 def _built(wh: Warehouse, name: str, out_dir: str | None) -> DataFrame:
-    """Write one model table and what its build must show, and read the table back.
+    """Write one model table and what its build must show, in one step, and read the table back.
 
-    Dimensions of exported entities come with `<name>_counts`, facts with their
-    totals and the rows held back. Without out_dir all go to a new shared folder.
+    Dimensions of exported entities come with `<name>_counts`, the calendar with
+    `dim_date_summary`, facts with their totals, the rows held back for their money and
+    the counts of rows without an order. Without out_dir all go to a new shared folder.
     """
-    out_dir = out_dir or storage.run_folder(wh.spark, name)
-    path = storage.write_table(_table(wh, name), f"{out_dir}/{name}")
-    table = wh.spark.read.parquet(path)
+    store = TableStore(wh.spark, out_dir or storage.run_folder(wh.spark, name))
+    staged = store.stage(_table(wh, name), name, schema=DECLARED[name].columns)
+    table, shown = store.read(staged), {}
     if name in COUNTED:
-        counts = side_by_side_counts(wh.export(COUNTED[name]), table, name.removeprefix("dim_"))
-        storage.write_table(counts, f"{out_dir}/{name}_counts")
+        shown["counts"] = side_by_side_counts(wh.export(COUNTED[name]), table, name.removeprefix("dim_"))
+    if name == "dim_date":
+        shown["summary"] = audits.calendar_summary(table)
     if name == "fact_order_items":
-        storage.write_table(audits.item_totals(table), f"{out_dir}/{name}_totals")
-        storage.write_table(wh.item_quarantine, f"{out_dir}/{name}_quarantine")
+        shown["totals"] = audits.item_totals(table)
+        shown["quarantine"] = wh.item_quarantine
+        shown["orphans"] = audits.orphan_items(wh.export("src_order_items"), wh.export("src_orders"))
     if name == "fact_order_payments":
-        storage.write_table(audits.payment_totals(table), f"{out_dir}/{name}_totals")
-        storage.write_table(wh.payment_quarantine, f"{out_dir}/{name}_quarantine")
+        shown["totals"] = audits.payment_totals(table)
+        shown["quarantine"] = wh.payment_quarantine
+        shown["orphans"] = audits.orphan_payments(wh.export("src_order_payments"), wh.export("src_orders"))
+    store.publish(staged, *[store.stage(df, f"{name}_{part}") for part, df in shown.items()])
     return table
 
 
@@ -340,41 +353,47 @@ def check_columns(spark: SparkSession, root: str | None, *, warehouse: Warehouse
     return C._union(parts)
 
 
+def _judged(store: TableStore, exports: dict[str, DataFrame]) -> list[Stored]:
+    """Every export's rows with their reason, staged in two parts: rows fit to load, and the others."""
+    return [
+        store.stage(quarantine.judged_rows(name, exports[name]), f"rows/{name}", split=("bad", F.col("reason").isNotNull()))
+        for name in EXPORT_COLUMNS
+    ]
+
+
 def quarantine_bad_rows(
     spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None, out_dir: str | None = None,
 ) -> DataFrame:
     """Write each export's rows split into clean and bad, and count the bad by reason.
 
-    One pass writes both parts of `<out_dir>/<export>`: folder bad=false holds the
-    rows fit to load, bad=true the others with their reason.
+    One pass writes both parts of the table `rows/<export>`: bad = false holds the
+    rows fit to load, bad = true the others with their reason.
     """
     wh = model(spark, root, warehouse)
-    out_dir = out_dir or storage.run_folder(spark, "judged-rows")
-    judged = {}
-    for name in EXPORT_COLUMNS:
-        rows = quarantine.judged_rows(name, wh.export(name)).withColumn("bad", F.col("reason").isNotNull())
-        path = storage.write_table(rows, f"{out_dir}/{name}", partition_by=("bad",))
-        judged[name] = spark.read.schema(rows.schema).parquet(path)
-    return quarantine.reason_counts(judged)
-
-
-def read_fact_layout(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """A fact stored by write_fact_layout, with its original columns in order."""
-    return spark.read.parquet(path).select(*columns)
+    store = TableStore(spark, out_dir or storage.run_folder(spark, "judged-rows"))
+    staged = _judged(store, wh.exports)
+    store.publish(*staged)
+    return quarantine.reason_counts({n: store.read(t, with_split=True).filter("bad") for n, t in zip(EXPORT_COLUMNS, staged)})
 
 
 def write_fact_layout(
     spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Store both facts by purchase month; rows stored per (table, month)."""
+    """Store both facts by purchase month; rows stored per (table, month).
+
+    `TableStore(spark, out_dir).read(name)` gives a fact back; with_split=True adds its
+    purchase_month, by which a filter skips the files of other months.
+    """
     wh = model(spark, root, warehouse)
-    out_dir = out_dir or storage.run_folder(spark, "fact-layout")
-    parts = []
-    for name in ("fact_order_items", "fact_order_payments"):
-        counts = storage.write_fact_layout(_table(wh, name), f"{out_dir}/{name}")
-        parts.append(counts.select(F.lit(name).alias("table_name"), "purchase_month", "row_count"))
-    return parts[0].unionByName(parts[1])
+    store = TableStore(spark, out_dir or storage.run_folder(spark, "fact-layout"))
+    staged = [storage.stage_by_month(store, _table(wh, name), name) for name in ("fact_order_items", "fact_order_payments")]
+    store.publish(*staged)
+    return C._union([
+        store.read(t, with_split=True).groupBy("purchase_month").agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(t.name).alias("table_name"), "purchase_month", "row_count")
+        for t in staged
+    ])
 
 
 AUDITS = (
@@ -391,6 +410,45 @@ AUDITS = (
 )
 
 
+def stage_model(store: TableStore, wh: Warehouse) -> list[Stored]:
+    """All tables that a build keeps up to date, staged.
+
+    Orders and zip coordinates come first: each is resolved once, and everything else
+    starts from what was stored. Facts lie by purchase month, customers and sellers by
+    postal area and products by category, so a later delivery rewrites only what it
+    affects. Rows without an order, and the sums behind the mean coordinates, are kept
+    for the deliveries to come.
+    """
+    orders = storage.stage_by_month(store, arrived_orders(wh.export("src_orders")), "model/orders")
+    sums = store.stage(dimensions.geolocation_partials(wh.export("src_geolocation")), "state/zip_sums")
+    zips = store.stage(dimensions.finish_geolocation(store.read(sums)), "model/dim_geolocation", schema=DECLARED["dim_geolocation"].columns)
+    wh = wh.given(orders=store.read(orders).drop("arrived"), dim_geolocation=store.read(zips))
+    out = [orders, sums, zips]
+    splits = {
+        "dim_products": ("category_group", upkeep.category_group()),
+        "dim_customers": ("area", upkeep.postal_area("customer_zip_code_prefix")),
+        "dim_sellers": ("area", upkeep.postal_area("seller_zip_code_prefix")),
+        "dim_date": None,
+    }
+    for name, split in splits.items():
+        out.append(store.stage(_table(wh, name), f"model/{name}", split=split, schema=DECLARED[name].columns))
+    for name in ("fact_order_items", "fact_order_payments"):
+        out.append(storage.stage_by_month(store, _table(wh, name), f"model/{name}", schema=DECLARED[name].columns))
+    out.append(store.stage(wh.item_quarantine, "quarantine/fact_order_items"))
+    out.append(store.stage(wh.payment_quarantine, "quarantine/fact_order_payments"))
+    out.append(store.stage(wh.waiting_items, "waiting/order_items"))
+    out.append(store.stage(wh.waiting_payments, "waiting/order_payments"))
+    return out
+
+
+def model_counts(wh: Warehouse) -> DataFrame:
+    """One row per model table with its row count."""
+    return C._union([
+        _table(wh, name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name in MODEL_TABLES
+    ])
+
+
 def build_warehouse(
     spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None,
     out_dir: str | None = None,
@@ -400,41 +458,22 @@ def build_warehouse(
     Writes under out_dir (default: a new folder in the session's shared
     checkpoint folder): the eight staging tables, the seven model tables (facts by
     purchase month), the order summary, the audit results and the rows of every
-    export split into clean and bad. `StoredWarehouse.open` reads the result. Every table is
-    replaced atomically, so a rerun, or a restart after a stop at any point,
-    leaves the same tables and never appends twice.
+    export split into clean and bad. `StoredWarehouse.open` reads the result. All
+    tables appear together once everything is written, so a rerun, or a restart after
+    a stop at any point, leaves the same tables and never appends twice, and readers
+    keep the earlier build until then.
     """
     wh = model(spark, root, warehouse)
-    out_dir = (out_dir or storage.run_folder(spark, "warehouse")).rstrip("/")
-    load_raw_exports(spark, root, warehouse=wh, out_dir=f"{out_dir}/staging")
-    for name in MODEL_TABLES:
-        if name.startswith("fact_"):
-            storage.write_fact_layout(_table(wh, name), f"{out_dir}/model/{name}")
-        else:
-            storage.write_table(_table(wh, name), f"{out_dir}/model/{name}")
-    storage.write_table(wh.orders, f"{out_dir}/model/orders")
+    store = TableStore(spark, out_dir or storage.run_folder(spark, "warehouse"))
+    staged = stage_exports(store, wh.exports) + stage_model(store, wh)
     # Everything after this point reads the stored model instead of rebuilding it.
-    stored = StoredWarehouse(spark, wh.exports, StoredWarehouse.open(spark, out_dir)._tables)
-    storage.write_table(wh.item_quarantine, f"{out_dir}/quarantine/fact_order_items")
-    storage.write_table(wh.payment_quarantine, f"{out_dir}/quarantine/fact_order_payments")
-    quarantine_bad_rows(spark, root, warehouse=stored, out_dir=f"{out_dir}/rows")
-    order_summary(spark, root, warehouse=stored, out_dir=out_dir)
-    for name, job in AUDITS:
-        storage.write_table(job(spark, root, warehouse=stored).coalesce(1), f"{out_dir}/audits/{name}")
-    storage.write_table(
-        dimension_counts(spark, root, warehouse=stored).coalesce(1), f"{out_dir}/audits/dimension_counts"
-    )
-
-    counts = [
-        _table(stored, name).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
-        )
-        for name in MODEL_TABLES
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    stored = StoredWarehouse.of(store, {t.name: t for t in staged}, wh.exports)
+    staged += _judged(store, wh.exports)
+    staged.append(store.stage(summarized_orders(stored), "order_summary"))
+    for name, job in (*AUDITS, ("dimension_counts", dimension_counts)):
+        staged.append(store.stage(job(spark, root, warehouse=stored).coalesce(1), f"audits/{name}"))
+    store.publish(*staged, notes={"deliveries": []})
+    return model_counts(stored)
 
 
 # Plain-SQL statements (DuckDB dialect) of the build and audit jobs above, used

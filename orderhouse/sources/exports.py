@@ -103,9 +103,9 @@ def read_export(
             df = df.select(
                 "*",
                 F.col("_metadata.file_path").alias(ARRIVAL_FILE),
-                F.struct(
-                    F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
-                ).alias(ARRIVAL_ROW),
+                # Rows are at least a byte long, so a block's rows end before the next block's offset.
+                (F.col("_metadata.file_block_start")
+                 + F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))).alias(ARRIVAL_ROW),
             )
         return df
     raw = spark.read.parquet(path)

@@ -2,108 +2,64 @@
 
 Each job drains the rows available now (trigger availableNow) and returns the
 table it maintains, so a scheduler can run it repeatedly: every run resumes
-from its checkpoint and only reads new rows. Rows arrive in table order; a
-batch's rows come after every earlier batch's rows, so "latest" means highest
-(batch, file, row index).
+from its checkpoint and only reads new rows. "Latest" means last in table order
+(file name, then row), whatever batch a row comes in. After each batch the stored
+tables are those that a batch build over all rows so far would give; a batch rewrites
+only the purchase months it touches. Read them with `TableStore(spark, out_dir)`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderhouse.operators import dimensions, facts
-from orderhouse.operators.orders import current_orders
-from orderhouse.operators.storage import run_folder, write_table
+from orderhouse.operators import dimensions, upkeep
+from orderhouse.operators.orders import arrived_orders
+from orderhouse.operators.storage import Stored, TableStore, run_folder, stage_by_month
 from orderhouse.plans.model import Warehouse
 from orderhouse.plans.revenue import revenue_by_month
 from orderhouse.sources import ARRIVAL_FILE, ARRIVAL_ROW, EXPORT_COLUMNS
-from orderhouse.streaming.changelog import Changelog, drain, export_stream
+from orderhouse.streaming.micro_batches import Target, drain, export_stream
 
+ITEMS = "model/fact_order_items"
 
-def _schema(name: str, arrival: bool = True) -> str:
-    cols = [f"{c} string" for c in EXPORT_COLUMNS[name]]
-    if arrival:
-        cols += [f"{ARRIVAL_FILE} string", f"{ARRIVAL_ROW} long"]
-    return ", ".join(cols)
 
+def _nothing(spark: SparkSession) -> Warehouse:
+    """The model over exports without rows: every table empty, with its columns."""
+    columns = lambda name: ", ".join(f"{c} string" for c in EXPORT_COLUMNS[name]) + f", {ARRIVAL_FILE} string, {ARRIVAL_ROW} long"
+    return Warehouse(spark, {name: spark.createDataFrame([], columns(name)) for name in EXPORT_COLUMNS})
 
-ORDER_RAW = _schema("src_orders")
-ITEM_RAW = _schema("src_order_items", arrival=False)
 
-
-def _latest(df: DataFrame, keys: list[str], with_batch: bool = True) -> DataFrame:
-    """The last row per key in arrival order."""
-    order = ([F.col("batch").desc()] if with_batch else []) + [
-        F.col(ARRIVAL_FILE).desc(), F.col(ARRIVAL_ROW).desc()
-    ]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_pos", F.row_number().over(w)).filter("_pos = 1").drop("_pos")
-
-
-def _output(spark: SparkSession, out_dir: str | None, name: str) -> str:
-    return (out_dir or run_folder(spark, name)).rstrip("/")
-
-
-class OrderLog(Changelog):
-    """Raw order rows, the last row of each order per batch."""
-
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        self.write(_latest(rows.select(*ORDER_RAW_COLUMNS), ["order_id"], with_batch=False), batch_id)
-
-    def current_raw(self, only: DataFrame | None = None) -> DataFrame:
-        """The current raw row of every order received so far (or of the order_ids in `only`).
-
-        Restricting to `only` happens before the per-order window, so a batch
-        touching few orders ranks only their rows.
-        """
-        rows = self.read(ORDER_RAW)
-        if only is not None:
-            rows = rows.join(only, "order_id", "left_semi")
-        return _latest(rows, ["order_id"]).drop("batch")
+def _empty_orders(store: TableStore) -> Stored:
+    return stage_by_month(store, arrived_orders(_nothing(store.spark).export("src_orders")), upkeep.ORDERS)
 
 
-ORDER_RAW_COLUMNS = [*EXPORT_COLUMNS["src_orders"], ARRIVAL_FILE, ARRIVAL_ROW]
-
+def _followed_orders(
+    spark: SparkSession, root: str, folder: str, name: str, columns: list[Column], which: Column, files_per_trigger: int | None,
+) -> DataFrame:
+    """Maintain the current orders, and the table `name` of some of their columns and rows."""
+    view = lambda orders: orders.where(which).select(*columns, "purchase_month")
 
-class ItemLog(Changelog):
-    """Distinct raw item rows (rows sharing order_id and order_item_id are copies)."""
+    def empty(store: TableStore) -> list[Stored]:
+        orders = _empty_orders(store)
+        return [orders, store.follow(Stored(name, orders.schema, orders.split, {}), orders, orders, view)]
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        self.write(
-            rows.select(*EXPORT_COLUMNS["src_order_items"]).dropDuplicates(["order_id", "order_item_id"]),
-            batch_id,
-        )
+    def apply(store: TableStore, tables: dict[str, Stored], rows: DataFrame) -> list[Stored]:
+        changed = upkeep.sales(store, tables, {"src_orders": rows})
+        return changed + [store.follow(tables[name], tables[orders.name], orders, view) for orders in changed]
 
-    def current(self, only: DataFrame | None = None) -> DataFrame:
-        """Distinct item rows received so far (or of the order_ids in `only`)."""
-        rows = self.read(ITEM_RAW).drop("batch")
-        if only is not None:
-            rows = rows.join(only, "order_id", "left_semi")
-        return rows.dropDuplicates(["order_id", "order_item_id"])
+    return drain(export_stream(spark, root, "src_orders", files_per_trigger), Target(spark, folder, empty, apply)).read(name)
 
 
 def stream_order_status_upsert(
     spark: SparkSession, root: str, *, out_dir: str | None = None, files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Current state of every order streamed so far: the last distinct row wins."""
-    out = _output(spark, out_dir, "order-status")
-    log = OrderLog(spark, f"{out}/orders")
-    drain(export_stream(spark, root, "src_orders", files_per_trigger), log.add, f"{out}/_checkpoint")
-    current = current_orders(log.current_raw())
-    return current.select(
-        "order_id", "customer_id", "order_status",
-        F.col("purchase_ts"), F.col("approved_ts"),
-        F.col("carrier_delivered_ts").alias("carrier_ts"),
-        F.col("customer_delivered_ts").alias("delivered_ts"),
-        F.col("estimated_delivery_ts").alias("estimated_ts"),
-    )
-
-
-ALERT_SCHEMA = (
-    "order_id string, customer_id string, estimated_date date, delivered_date date, days_late int, "
-    f"late boolean, {ARRIVAL_FILE} string, {ARRIVAL_ROW} long"
-)
+    """Current state of every order streamed so far: the last row in table order wins."""
+    columns = [F.col(c) for c in ("order_id", "customer_id", "order_status", "purchase_ts", "approved_ts")]
+    columns += [F.col(f"{long}_ts").alias(f"{short}_ts") for long, short in (
+        ("carrier_delivered", "carrier"), ("customer_delivered", "delivered"), ("estimated_delivery", "estimated"))]
+    folder = out_dir or run_folder(spark, "order-status")
+    return _followed_orders(spark, root, folder, "order_status", columns, F.lit(True), files_per_trigger)
 
 
 def stream_late_delivery_alerts(
@@ -111,38 +67,13 @@ def stream_late_delivery_alerts(
 ) -> DataFrame:
     """One alert per order whose current row says it was delivered after its estimate.
 
-    Each batch records, for every order it touches, whether that order is late
-    now; a later row that makes an order not late withdraws its alert.
+    A later row that makes an order not late withdraws its alert.
     """
-    out = _output(spark, out_dir, "late-alerts")
-    alerts = Changelog(spark, f"{out}/alerts")
-
-    def process(rows: DataFrame, batch_id: int) -> None:
-        latest = _latest(rows.select(*ORDER_RAW_COLUMNS), ["order_id"], with_batch=False)
-        typed = current_orders(latest).join(
-            latest.select("order_id", ARRIVAL_FILE, ARRIVAL_ROW), "order_id"
-        )
-        est, got = F.to_date("estimated_delivery_ts"), F.to_date("customer_delivered_ts")
-        alerts.write(
-            typed.select(
-                "order_id", "customer_id", est.alias("estimated_date"), got.alias("delivered_date"),
-                F.datediff(got, est).alias("days_late"), F.coalesce(got > est, F.lit(False)).alias("late"),
-                ARRIVAL_FILE, ARRIVAL_ROW,
-            ),
-            batch_id,
-        )
-
-    drain(export_stream(spark, root, "src_orders", files_per_trigger), process, f"{out}/_checkpoint")
-    current = _latest(alerts.read(ALERT_SCHEMA), ["order_id"])
-    return current.filter("late").select(
-        "order_id", "customer_id", "estimated_date", "delivered_date", "days_late"
-    )
-
-
-GEO_PARTIAL_SCHEMA = (
-    "geolocation_zip_code_prefix string, lat_sum decimal(38,8), lat_n long, lng_sum decimal(38,8), "
-    "lng_n long, geolocation_city string, geolocation_state string"
-)
+    promised, got = F.to_date("estimated_delivery_ts"), F.to_date("customer_delivered_ts")
+    columns = [F.col("order_id"), F.col("customer_id"), promised.alias("estimated_date"), got.alias("delivered_date"),
+               F.datediff(got, promised).alias("days_late")]
+    folder = out_dir or run_folder(spark, "late-alerts")
+    return _followed_orders(spark, root, folder, "late_delivery_alerts", columns, got > promised, files_per_trigger)
 
 
 def stream_geolocation_dim(
@@ -150,39 +81,34 @@ def stream_geolocation_dim(
 ) -> DataFrame:
     """The zip geolocation dimension over every coordinate row streamed so far.
 
-    Each batch stores per-zip partial sums and counts; the dimension is their
-    merge, equal to the batch build on the same rows.
+    Sums and counts per zip are kept beside the dimension, so a batch reads only its
+    own rows.
     """
-    out = _output(spark, out_dir, "geolocation")
-    partials = Changelog(spark, f"{out}/partials")
-
-    def process(rows: DataFrame, batch_id: int) -> None:
-        partials.write(dimensions.geolocation_partials(rows), batch_id)
+    def empty(store: TableStore) -> list[Stored]:
+        sums = store.stage(dimensions.geolocation_partials(_nothing(spark).export("src_geolocation")), "state/zip_sums")
+        return [sums, store.stage(dimensions.finish_geolocation(store.read(sums)), "model/dim_geolocation")]
 
-    drain(export_stream(spark, root, "src_geolocation", files_per_trigger), process, f"{out}/_checkpoint")
-    merged = dimensions.merge_geolocation_partials(partials.read(GEO_PARTIAL_SCHEMA).drop("batch"))
-    return dimensions.finish_geolocation(merged)
+    target = Target(spark, out_dir or run_folder(spark, "geolocation"), empty,
+                    lambda store, tables, rows: upkeep.geography(store, tables, {"src_geolocation": rows}))
+    return drain(export_stream(spark, root, "src_geolocation", files_per_trigger), target).read("model/dim_geolocation")
 
 
 def _orders_and_items(spark: SparkSession, root: str, files_per_trigger: int | None) -> DataFrame:
-    orders = export_stream(spark, root, "src_orders", files_per_trigger).withColumn("_source", F.lit("orders"))
-    items = export_stream(spark, root, "src_order_items", files_per_trigger).withColumn(
-        "_source", F.lit("items")
-    )
+    orders = export_stream(spark, root, "src_orders", files_per_trigger).withColumn("_source", F.lit("src_orders"))
+    items = export_stream(spark, root, "src_order_items", files_per_trigger).withColumn("_source", F.lit("src_order_items"))
     return orders.unionByName(items, allowMissingColumns=True)
 
 
-FACT_SCHEMA = (
-    "order_id string, order_item_id int, customer_zip_code_prefix string, customer_key string, "
-    "product_key string, seller_key string, purchase_date_key int, approved_date_key int, "
-    "carrier_delivered_date_key int, customer_delivered_date_key int, "
-    "estimated_delivery_date_key int, order_status string, price decimal(10,2), "
-    "freight_value decimal(10,2)"
-)
-QUARANTINE_SCHEMA = (
-    "order_id string, order_item_id string, product_key string, seller_key string, price string, "
-    "freight_value string, reason string"
-)
+def _empty_sales(store: TableStore) -> list[Stored]:
+    wh = _nothing(store.spark)
+    return [
+        _empty_orders(store), stage_by_month(store, wh.fact_order_items, ITEMS),
+        store.stage(wh.waiting_items, "waiting/order_items"), store.stage(wh.item_quarantine, "quarantine/fact_order_items"),
+    ]
+
+
+def _apply_sales(store: TableStore, tables: dict[str, Stored], rows: DataFrame) -> list[Stored]:
+    return upkeep.sales(store, tables, {name: rows.where(F.col("_source") == name) for name in ("src_orders", "src_order_items")})
 
 
 def stream_fact_order_items(
@@ -190,32 +116,10 @@ def stream_fact_order_items(
 ) -> DataFrame:
     """The item fact maintained from order and item rows streamed in any order.
 
-    Each batch updates the order and item logs, then rebuilds the fact rows of
-    just the orders it touched (an item waiting for its order produces nothing
-    until the order arrives) and stores them as that batch's fact changes.
+    An item waits until its order arrives; a later order row changes its items.
     """
-    out = _output(spark, out_dir, "item-fact")
-    orders, items = OrderLog(spark, f"{out}/orders"), ItemLog(spark, f"{out}/items")
-    fact_log, held = Changelog(spark, f"{out}/fact"), Changelog(spark, f"{out}/quarantine")
-
-    def process(rows: DataFrame, batch_id: int) -> None:
-        orders.add(rows.filter(F.col("_source") == "orders"), batch_id)
-        items.add(rows.filter(F.col("_source") == "items"), batch_id)
-        touched = rows.select("order_id").distinct()
-        current = current_orders(orders.current_raw(only=touched))
-        their_items = items.current(only=touched)
-        build = facts.fact_order_items(their_items, current)
-        fact_log.write(build.fact, batch_id)
-        held.write(build.quarantine, batch_id)
-
-    drain(_orders_and_items(spark, root, files_per_trigger), process, f"{out}/_checkpoint")
-    latest = Window.partitionBy("order_id", "order_item_id").orderBy(F.col("batch").desc())
-    return (
-        fact_log.read(FACT_SCHEMA)
-        .withColumn("_pos", F.row_number().over(latest))
-        .filter("_pos = 1")
-        .drop("_pos", "batch")
-    )
+    target = Target(spark, out_dir or run_folder(spark, "item-fact"), _empty_sales, _apply_sales)
+    return drain(_orders_and_items(spark, root, files_per_trigger), target).read(ITEMS)
 
 
 def stream_monthly_revenue(
@@ -223,19 +127,21 @@ def stream_monthly_revenue(
 ) -> DataFrame:
     """Monthly live revenue kept current while order and item rows stream in.
 
-    After each batch the monthly table is recomputed from the current orders
-    and items and replaced atomically, so status changes, moved purchase dates
-    and late rows all land in the right month.
+    A batch updates the item fact and then adds up only the months whose items changed,
+    so status changes, moved purchase dates and late rows all land in the right month.
     """
-    out = _output(spark, out_dir, "monthly-revenue")
-    orders, items = OrderLog(spark, f"{out}/orders"), ItemLog(spark, f"{out}/items")
-    target = f"{out}/monthly"
-
-    def process(rows: DataFrame, batch_id: int) -> None:
-        orders.add(rows.filter(F.col("_source") == "orders"), batch_id)
-        items.add(rows.filter(F.col("_source") == "items"), batch_id)
-        wh = Warehouse(spark, {"src_orders": orders.current_raw(), "src_order_items": items.current()})
-        write_table(revenue_by_month(spark, None, warehouse=wh), target)
-
-    drain(_orders_and_items(spark, root, files_per_trigger), process, f"{out}/_checkpoint")
-    return spark.read.parquet(target).orderBy(F.col("year").desc(), F.col("month").desc())
+    def monthly(items: DataFrame) -> DataFrame:
+        months = revenue_by_month(spark, None, warehouse=_nothing(spark).given(fact_order_items=items.drop("purchase_month")))
+        return months.withColumn("purchase_month", F.col("year") * 100 + F.col("month"))
+
+    def empty(store: TableStore) -> list[Stored]:
+        sales = _empty_sales(store)
+        return [*sales, store.follow(Stored("monthly_revenue", "", "purchase_month", {}), sales[1], sales[1], monthly)]
+
+    def apply(store: TableStore, tables: dict[str, Stored], rows: DataFrame) -> list[Stored]:
+        changed = _apply_sales(store, tables, rows)
+        return changed + [store.follow(tables["monthly_revenue"], tables[ITEMS], t, monthly) for t in changed if t.name == ITEMS]
+
+    target = Target(spark, out_dir or run_folder(spark, "monthly-revenue"), empty, apply)
+    revenue = drain(_orders_and_items(spark, root, files_per_trigger), target).read("monthly_revenue")
+    return revenue.orderBy(F.col("year").desc(), F.col("month").desc())

@@ -104,7 +104,9 @@ def test_delivery_days_model_beats_median(spark):
 def test_clusters_and_forecast_are_well_formed(spark):
     root = data_dir(ROOT)
     clusters = predictive.customer_location_clusters(spark, root, k=5)
-    assert clusters.select("cluster_id").distinct().count() == 5
+    placed = clusters.where("cluster_id is not null")
+    assert placed.select("cluster_id").distinct().count() == 5
+    assert clusters.exceptAll(placed).where("latitude is not null and longitude is not null").count() == 0
     assert clusters.count() == clusters.select("customer_id").distinct().count()
     forecast = predictive.category_demand_forecast(spark, root).collect()
     assert forecast and all(r.forecast_revenue >= 0 for r in forecast)

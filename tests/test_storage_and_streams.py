@@ -11,11 +11,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from orderhouse.operators.storage import write_table
+from orderhouse.operators import dimensions, upkeep
+from orderhouse.operators.storage import TableStore
 from orderhouse.plans import warehouse as W
-from orderhouse.plans.model import Warehouse
+from orderhouse.plans.model import StoredWarehouse, Warehouse
 from orderhouse.plans.revenue import revenue_by_month
+from orderhouse.sources import EXPORT_COLUMNS
 from orderhouse.streaming import jobs
+from orderhouse.streaming.micro_batches import Target
 from tests.conftest import data_dir
 
 SPLIT = ("src_orders", "src_order_items", "src_geolocation")
@@ -47,7 +50,8 @@ def add_parts(root: str, name: str, parts: int, which) -> None:
     for i in which:
         path = os.path.join(folder, f"part-{i:03d}.parquet")
         pq.write_table(table.slice(i * step, step), path)
-        os.utime(path, (1_600_000_000 + i, 1_600_000_000 + i))
+        # Spark takes the newest file last; here that is the first in table order.
+        os.utime(path, (1_600_000_000 - i, 1_600_000_000 - i))
 
 
 def files_read(df) -> int:
@@ -55,23 +59,23 @@ def files_read(df) -> int:
     return df.select(F.col("_metadata.file_path")).distinct().count()
 
 
-def test_write_table_replaces(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "t")
-    write_table(spark.range(5), path)
-    write_table(spark.range(3), path)
-    assert spark.read.parquet(path).count() == 3
-    assert sorted(os.listdir(scratch_dir)) == ["t"]
+def test_a_written_table_replaces_the_earlier_one(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    before = store.write(spark.range(5), "t")
+    assert store.write(spark.range(3), "t").count() == 3
+    assert store.read("t").count() == 3 and before.count() == 5  # opened before, unchanged
+    assert list(store.record().tables) == ["t"]
 
 
 def test_warehouse_rerun_gives_identical_tables(spark, scratch_dir):
     root = data_dir("sf0.001")
     first = {r.table_name: r.row_count for r in W.build_warehouse(spark, root, out_dir=scratch_dir).collect()}
-    snapshot = {t: spark.read.parquet(f"{scratch_dir}/model/{t}").collect() for t in W.MODEL_TABLES}
+    snapshot = {t: getattr(StoredWarehouse.open(spark, scratch_dir), t).collect() for t in W.MODEL_TABLES}
     second = {r.table_name: r.row_count for r in W.build_warehouse(spark, root, out_dir=scratch_dir).collect()}
     assert first == second
     wh = Warehouse.load(spark, root)
     for t in W.MODEL_TABLES:
-        again = spark.read.parquet(f"{scratch_dir}/model/{t}")
+        again = getattr(StoredWarehouse.open(spark, scratch_dir), t)
         assert sorted(map(tuple, again.collect())) == sorted(map(tuple, snapshot[t]))
         assert first[t] == getattr(wh, t).count()
 
@@ -83,10 +87,11 @@ def test_fact_layout_round_trip_and_month_pruning(spark, scratch_dir):
     per_table = {r[0]: r[1] for r in counts.groupBy("table_name").agg(F.sum("row_count")).collect()}
     assert per_table == {"fact_order_items": wh.fact_order_items.count(),
                          "fact_order_payments": wh.fact_order_payments.count()}
-    stored = W.read_fact_layout(spark, f"{scratch_dir}/fact_order_items", wh.fact_order_items.columns)
-    assert same_rows(stored, wh.fact_order_items)
+    store = TableStore(spark, scratch_dir)
+    assert store.read("fact_order_items").columns == wh.fact_order_items.columns
+    assert same_rows(store.read("fact_order_items"), wh.fact_order_items)
     month = counts.filter("purchase_month IS NOT NULL").first().purchase_month
-    everything = spark.read.parquet(f"{scratch_dir}/fact_order_items")
+    everything = store.read("fact_order_items", with_split=True)
     one_month = everything.filter(F.col("purchase_month") == month)
     assert files_read(one_month) < files_read(everything)
 
@@ -104,6 +109,9 @@ def test_streams_equal_batch_after_a_restart(spark, job):
     for name in SPLIT:
         add_parts(root, name, 3, [2])
     got = run(spark, root, out_dir=out, files_per_trigger=1)
+    table = {"items": "model/fact_order_items", "monthly": "monthly_revenue", "status": "order_status",
+             "geo": "model/dim_geolocation", "alerts": "late_delivery_alerts"}[job]
+    assert same_rows(TableStore(spark, out).read(table), got)
     wh = Warehouse.load(spark, root)
     if job == "items":
         assert same_rows(got, wh.fact_order_items)
@@ -128,10 +136,23 @@ def test_streams_equal_batch_after_a_restart(spark, job):
 
 
 def test_a_failed_write_leaves_the_old_table(spark, scratch_dir):
-    path = write_table(spark.range(5), f"{scratch_dir}/t", schema="id bigint")
+    store = TableStore(spark, scratch_dir)
+    store.write(spark.range(5), "t", schema="id bigint")
     broken = spark.range(9).select(F.raise_error(F.lit("stopped midway")).cast("bigint").alias("id"))
     with pytest.raises(Exception, match="stopped midway"):
-        write_table(broken, path)
+        store.write(broken, "t")
     with pytest.raises(ValueError, match="declared"):
-        write_table(spark.range(5), path, schema="id int")
-    assert spark.read.parquet(path).count() == 5
+        store.write(spark.range(5), "t", schema="id int")
+    assert store.read("t").count() == 5
+
+
+def test_a_batch_applied_again_changes_nothing(spark, scratch_dir):
+    rows = spark.createDataFrame([("1001", "-23.5", "-46.5", "x", "SP")], ", ".join(f"{c} string" for c in EXPORT_COLUMNS["src_geolocation"]))
+    empty = lambda store: [
+        store.stage(dimensions.geolocation_partials(rows.limit(0)), "state/zip_sums"),
+        store.stage(dimensions.dim_geolocation(rows.limit(0)), "model/dim_geolocation"),
+    ]
+    target = Target(spark, scratch_dir, empty, lambda store, tables, new: upkeep.geography(store, tables, {"src_geolocation": new}))
+    for batch in (0, 0, 1, 1):
+        target(rows, batch)
+    assert target.store.read("state/zip_sums").first().lat_n == 2
