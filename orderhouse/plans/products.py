@@ -12,34 +12,76 @@ from pyspark.sql import functions as F
 
 from orderhouse.functions import exact_sum, pct, ratio
 from orderhouse.functions.measures import EXCLUDED_STATUSES
+from orderhouse.operators.ranking import global_position
 from orderhouse.plans.base import model, top
 from orderhouse.plans.model import Warehouse
 from orderhouse.plans.model_sql import money_mean, money_pct, with_model
 from orderhouse.plans.revenue import live_items, sales_figures
 
 
-def product_ranking(
-    spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None,
-    limit: int | None = 50, excluded=EXCLUDED_STATUSES,
-) -> DataFrame:
-    """The products with the most live revenue (top `limit`), ranked 1, 2, ..."""
-    wh = model(spark, root, warehouse)
+def sold_products(wh: Warehouse, excluded=EXCLUDED_STATUSES) -> DataFrame:
+    """Live sales figures of every product that sold and is in the product dimension."""
     per_product = live_items(wh, excluded).groupBy("product_key").agg(
         *sales_figures(items="units_sold")
     )
     products = wh.dim_products.select("product_id", "product_category_name_english")
     joined = per_product.join(products, per_product["product_key"] == products["product_id"])
-    out = joined.select(
+    return joined.select(
         "product_key", "product_category_name_english", "total_orders", "units_sold",
         "total_price", "total_freight", "total_revenue",
         ratio("total_price", "units_sold").alias("avg_price"),
     )
-    order = (F.col("total_revenue").desc(), F.col("product_key").asc())
-    best = top(out, limit, *order)
+
+
+def best_first() -> tuple:
+    return F.desc("total_revenue"), F.asc("product_key")
+
+
+def product_ranking(
+    spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None,
+    limit: int | None = 50, excluded=EXCLUDED_STATUSES,
+) -> DataFrame:
+    """The products with the most live revenue (top `limit`, or all), ranked 1, 2, ..."""
+    sold = sold_products(model(spark, root, warehouse), excluded)
+    if limit is None:
+        ranked = global_position(sold, *best_first(), name="revenue_rank").drop("revenue_rank_total")
+        return ranked.withColumn("revenue_rank", F.col("revenue_rank").cast("int")).orderBy("revenue_rank")
     # The window runs over the `limit` rows kept, never over the fact.
-    return best.withColumn("revenue_rank", F.row_number().over(Window.orderBy(*order))).orderBy(
-        "revenue_rank"
-    )
+    return top(sold, limit, *best_first()).withColumn(
+        "revenue_rank", F.row_number().over(Window.orderBy(*best_first()))
+    ).orderBy("revenue_rank")
+
+
+def bottom_products(
+    spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None,
+    limit: int = 50, excluded=EXCLUDED_STATUSES,
+) -> DataFrame:
+    """The sold products with the least live revenue, weakest first, ranked as in product_ranking.
+
+    Only the `limit` weakest are sorted out; their ranks count down from the number of
+    products sold.
+    """
+    sold = sold_products(model(spark, root, warehouse), excluded)
+    worst_first = (F.asc("total_revenue"), F.desc("product_key"))
+    total = sold.agg(F.count(F.lit(1)).alias("_sold"))
+    weakest = top(sold, limit, *worst_first).withColumn("_place", F.row_number().over(Window.orderBy(*worst_first)))
+    # One row meets at most `limit` rows.
+    return weakest.crossJoin(F.broadcast(total)).withColumn(
+        "revenue_rank", (F.col("_sold") - F.col("_place") + 1).cast("int")
+    ).drop("_place", "_sold").orderBy(F.desc("revenue_rank"))
+
+
+BOTTOM_PRODUCTS_SQL = with_model(f"""
+, g AS (
+  SELECT f.product_key, p.product_category_name_english, count(DISTINCT f.order_id) AS total_orders, count(*) AS units_sold,
+    CAST(sum(f.price) AS DECIMAL(20,2)) AS total_price, CAST(sum(f.freight_value) AS DECIMAL(20,2)) AS total_freight,
+    CAST(sum(f.rev) AS DECIMAL(21,2)) AS total_revenue
+  FROM live_items f JOIN dim_products p ON f.product_key = p.product_id GROUP BY 1, 2
+)
+SELECT *, {money_mean('total_price', 'units_sold')} AS avg_price,
+  CAST(row_number() OVER (ORDER BY total_revenue DESC, product_key) AS INTEGER) AS revenue_rank
+FROM g ORDER BY revenue_rank DESC LIMIT 50
+""")
 
 
 def category_trends(

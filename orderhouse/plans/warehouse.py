@@ -343,13 +343,17 @@ def check_columns(spark: SparkSession, root: str | None, *, warehouse: Warehouse
     ]
     parts.append(C.column_rules("dim_geolocation", geo, geo_rules))
 
-    parts.append(C.column_rules("dim_customers", wh.dim_customers, [
-        w("customer_id", 50), w("customer_unique_id", 50), w("customer_zip_code_prefix", 10),
-        w("customer_city", 100), w("customer_state", 5),
-    ]))
-    parts.append(C.column_rules("dim_sellers", wh.dim_sellers, [
-        w("seller_id", 50), w("seller_zip_code_prefix", 10), w("seller_city", 100), w("seller_state", 5),
-    ]))
+    for table, prefix, text in (
+        ("dim_customers", "customer", [w("customer_id", 50), w("customer_unique_id", 50)]), ("dim_sellers", "seller", [w("seller_id", 50)]),
+    ):
+        # One row per zip prefix at most, so a party row meets one flag row.
+        zips = given.withColumnRenamed("geolocation_zip_code_prefix", f"{prefix}_zip_code_prefix")
+        party = _table(wh, table).join(zips, f"{prefix}_zip_code_prefix", "left")
+        parts.append(C.column_rules(table, party, [
+            *text, w(f"{prefix}_zip_code_prefix", 10), w(f"{prefix}_city", 100), w(f"{prefix}_state", 5),
+            ("latitude", "unparsed", F.col("latitude").isNull() & (F.col("_lat_given") == 1)),
+            ("longitude", "unparsed", F.col("longitude").isNull() & (F.col("_lng_given") == 1)),
+        ]))
     return C._union(parts)
 
 
