@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 WORD = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
 WIDTH = 1 << 16
-CHAIN = 64  # Words per chain; a longer text is several chains.
+CHAIN = 64  # Words per chain; a longer text is several chains, joined by their ends.
 LEXICON = 3000
 WORDS_AT_ONCE = 200_000
 
@@ -78,16 +78,52 @@ def word_hashes(data: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.n
     return np.add.reduceat(terms, np.cumsum(length) - length) if len(length) else np.zeros(0, np.uint64)
 
 
-def marginals(emissions: np.ndarray, used: np.ndarray, field: Field) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def words_of(text: str) -> list[str]:
+    """Lower-case words; runs of other numeric signs such as fractions are none."""
+    return [w for w in WORD.findall(text.lower()) if w.isalpha() or any(map(str.isalpha, w))]
+
+
+def chain_ends(emissions: np.ndarray, used: np.ndarray, field: Field, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What enters each chain from the chain before it, and what follows from the chain after it.
+
+    `first` marks the chains that begin a text. Each chain is summed up as one matrix
+    from the language before it to the language at its end, so long texts are read as a
+    whole while all chains are still computed side by side.
+    """
+    chains, width, n = emissions.shape
+    local = np.exp(emissions - emissions.max(-1, keepdims=True))
+    step = np.exp(field.transitions - field.transitions.max())
+    through = np.broadcast_to(np.eye(n), (chains, n, n)).copy()
+    for t in range(width):
+        through = np.where(used[:, t, None, None], (through @ step) * local[:, t, None, :], through)
+        through /= through.sum((1, 2), keepdims=True)
+    entering, leaving = np.tile(np.exp(field.start), (chains, 1)), np.ones((chains, n))
+    for c in np.flatnonzero(~first):
+        # The first chain of a text has no step before its first word.
+        before = entering[c - 1] @ (np.linalg.solve(step, through[c - 1]) if first[c - 1] else through[c - 1])
+        entering[c] = before / before.sum()
+    for c in np.flatnonzero(~first)[::-1]:
+        after = through[c] @ leaving[c]
+        leaving[c - 1] = after / after.sum()
+    entering[~first] = entering[~first] @ step
+    return entering, leaving
+
+
+def marginals(
+    emissions: np.ndarray, used: np.ndarray, field: Field, entering: np.ndarray | None = None, leaving: np.ndarray | None = None,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Forward-backward over padded chains: (word probabilities, forward, scaled backward).
 
     `emissions` is chains x words x languages, `used` marks the words that exist.
+    `entering` and `leaving` carry over what the words before and after a chain say.
     """
     chains, width, _ = emissions.shape
     local = np.where(used[..., None], np.exp(emissions - emissions.max(-1, keepdims=True)), 1.0)
     step = np.exp(field.transitions - field.transitions.max())
     forward, backward = np.empty_like(local), np.ones_like(local)
-    forward[:, 0] = local[:, 0] * np.exp(field.start)
+    forward[:, 0] = local[:, 0] * (np.exp(field.start) if entering is None else entering)
+    if leaving is not None:
+        backward[:, -1] = leaving
     for t in range(width):
         if t:
             forward[:, t] = np.where(used[:, t, None], (forward[:, t - 1] @ step) * local[:, t], forward[:, t - 1])
@@ -118,7 +154,7 @@ def train(rows: list[tuple[str, str]], chains: int = 1500, passes: int = 30, see
     """Fit the field to labelled texts by gradient ascent on the likelihood of code-switched chains."""
     texts: dict[str, list[list[str]]] = {}
     for text, language in rows:
-        if found := WORD.findall(text.lower()):
+        if found := words_of(text):
             texts.setdefault(language, []).append(found)
     if not texts:
         return Field([], np.zeros((WIDTH, 0)), np.zeros((0, 0)), np.zeros(0), [])
@@ -137,7 +173,7 @@ def train(rows: list[tuple[str, str]], chains: int = 1500, passes: int = 30, see
     owner = np.repeat(np.arange(count), np.diff(np.append(begins, len(numbers))))
     field = Field(languages, np.zeros((WIDTH + n, n)), np.zeros((n, n)), np.zeros(n), lexicons)
     used, truth = np.ones((chains, CHAIN), bool), np.eye(n)[labels]
-    moments = [[np.zeros_like(x), np.zeros_like(x)] for x in (field.weights, field.transitions)]
+    moments = [[np.zeros_like(x), np.zeros_like(x)] for x in (field.weights, field.transitions, field.start)]
     for turn in range(1, passes + 1):
         scores = np.add.reduceat(field.weights[numbers], begins)
         likely, forward, backward = marginals(scores[word_at], used, field)
@@ -146,7 +182,9 @@ def train(rows: list[tuple[str, str]], chains: int = 1500, passes: int = 30, see
         joint = forward[:, :-1, :, None] * np.exp(field.transitions) * backward[:, 1:, None, :]
         joint /= joint.sum((2, 3), keepdims=True)
         moved = np.einsum("cti,ctj->ij", truth[:, :-1], truth[:, 1:]) - joint.sum((0, 1))
-        for values, gradient, (mean, square) in zip((field.weights, field.transitions), (slope - 0.1 * field.weights, moved), moments):
+        begun = (truth[:, 0] - likely[:, 0]).sum(0)
+        learned = (field.weights, field.transitions, field.start)
+        for values, gradient, (mean, square) in zip(learned, (slope - 0.1 * field.weights, moved, begun), moments):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             values += 0.15 * (mean / (1 - 0.9**turn)) / (np.sqrt(square / (1 - 0.99**turn)) + 1e-8)
@@ -155,7 +193,7 @@ def train(rows: list[tuple[str, str]], chains: int = 1500, passes: int = 30, see
 
 def _judged(texts: list[str | None], field: Field) -> Iterator[tuple[str, float, int]]:
     """(language, its mean probability, languages present) of each text."""
-    found = [WORD.findall(t.lower()) if t else [] for t in texts]
+    found = [words_of(t) if t else [] for t in texts]
     sizes = np.array([len(x) for x in found])
     if not sizes.sum() or not field.languages:
         yield from [(UNDETERMINED, 0.0, 0)] * len(texts)
@@ -169,7 +207,10 @@ def _judged(texts: list[str | None], field: Field) -> Iterator[tuple[str, float,
     n = len(field.languages)
     emissions, used = np.zeros((int(parts.sum()) * CHAIN, n)), np.zeros(int(parts.sum()) * CHAIN, bool)
     emissions[place], used[place] = scores[coded.indices.to_numpy()], True
-    likely = marginals(emissions.reshape(-1, CHAIN, n), used.reshape(-1, CHAIN), field)[0].reshape(-1, n)[place]
+    emissions, used = emissions.reshape(-1, CHAIN, n), used.reshape(-1, CHAIN)
+    first = np.zeros(len(used), bool)
+    first[(np.cumsum(parts) - parts)[parts > 0]] = True
+    likely = marginals(emissions, used, field, *chain_ends(emissions, used, field, first))[0].reshape(-1, n)[place]
     means = np.stack([np.bincount(owner, likely[:, k], len(texts)) for k in range(n)], 1) / np.maximum(sizes, 1)[:, None]
     for size, mean in zip(sizes, means):
         yield (field.languages[int(mean.argmax())], float(min(mean.max(), 1.0)), int((mean >= 0.05).sum())) if size else (UNDETERMINED, 0.0, 0)

@@ -65,11 +65,18 @@ TEMPLATES = [
         possibility of such damage"""),
     ("apache-2.0", "licensed|released under the [terms of the] apache license [version] 2 0"),
     ("mpl-2.0", "subject to the terms of the mozilla public license v|version 2 0"),
-    ("gpl-3.0", "licensed|released|distributed under the [terms of the] [gnu] general public license [as published by the free software foundation either] version|v3 [3]"),
-    ("cc-by-nc", "licensed|released under [a|the] cc by nc [sa|nd] 4|3|2 0|5"),
-    ("cc-by-nc", "licensed|released under [a|the] creative commons attribution noncommercial [4 0] [international] license"),
+    *[(f"gpl-{n}.0", f"{start} general public license [as published by the free software foundation] [either] {end}")
+      for n in (2, 3) for start in ("gnu", "licensed|released|distributed under the [terms of the]") for end in (f"version|v {n}", f"v{n}")],
+    ("cc-by-nc", "licensed|released under [a|the] cc by nc 4|3|2 0|5"),
+    ("cc-by-nc-sa", "licensed|released under [a|the] cc by nc sa 4|3|2 0|5"),
+    ("cc-by-nc-nd", "licensed|released under [a|the] cc by nc nd 4|3|2 0|5"),
     ("cc-by-sa", "licensed|released under [a|the] cc by sa 4|3|2 0|5"),
-    ("cc0", "dedicated to the public domain [under|by] [cc0|creative] [commons] [zero]"),
+    ("cc-by-nc", "licensed|released under [a|the] creative commons attribution noncommercial 4|3|2|international|license [0|5]"),
+    ("cc-by-nc-sa", "licensed|released under [a|the] creative commons attribution noncommercial sharealike"),
+    ("cc-by-nc-nd", "licensed|released under [a|the] creative commons attribution noncommercial noderivatives|noderivs"),
+    ("cc0", "dedicated to the public domain under|by [the] cc0"),
+    ("cc0", "dedicated to the public domain under|by [the] creative commons zero"),
+    ("public-domain", "dedicated to the public domain"),
 ]
 
 

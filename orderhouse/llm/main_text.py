@@ -35,6 +35,21 @@ o15,12 o5,0+ o40,0+ o33,2+ o70,0+ o6,5 o14,14
 o8,8 o9,0+ o25,1+ o18,0+ o28,0+ o4,4 o3,3 o11,3
 x6,6 o11,0+ o95,2+ o20,0+ o130,0+ x10,2
 x14,14 x22,0 o10,0+ o55,0+ o75,6+ x80,0 x6,3
+x8,8 a9,0+ a80,2+ a60,0+ a5,5 a6,6 a4,4 a7,7 x9,0
+a10,0+ a120,4+ a8,8+ a90,0+ a7,7+ a50,1+ a4,4 a3,3 a5,5
+a7,0+ a4,4 a6,6 a5,5 a3,3 a70,0+ a9,9+ a40,0+ x12,2
+o3,3 o2,0 o4,4 o3,3 o9,0+ o80,0+ o2,0+ o60,1+ o3,3 o2,0 o5,5
+o6,6 o1,0 o7,7 o12,0+ o95,3+ o3,0+ o70,0+ o8,8 o2,0 o4,4
+a3,0+ a6,0+ a1,0+ a2,0+ a1,0+ a4,0+ x7,7
+x5,5 a1,0+ a5,0+ a1,0+ x6,6
+x4,4 a2,0+ a40,0+ a4,4+ a60,0+ a1,1+ a6,0+ a5,5+ a80,0+ a2,0+ x9,9
+a12,0+ a3,3+ a30,0+ a20,20+ a6,0+ a2,0+ a12,12 a3,3 a20,20 a2,2 a1,0+
+x3,3 a1,0+ a2,2 a3,3 a1,1 a90,0+ a4,0+ a15,15 a18,18 a30,0+
+a20,0+ a1,1+ a20,0+ a4,4+ a8,0+ a10,10+ a5,0+ a25,25+ a60,0+ a2,2+ a3,0+
+a8,0+ a1,1 a4,4 a10,10 a25,25 a12,12 a2,2
+a60,0+ a25,25 a10,10 a4,4 a1,1 a20,0+ a30,0+
+a3,0+ a25,25+ a3,0+ a10,10+ a60,0+ a1,1+ a100,0+ a40,40+ a9,0+
+a5,0+ a40,40 a30,30 a1,1 a2,2 a5,5 x4,4
 """
 
 # Elements whose content is never markup; without an end tag they run to the end of the page.
@@ -47,14 +62,17 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 REGIONS = {tag: "x" for tag in ("nav", "footer", "aside", "form", "menu", "dialog")} | {"article": "a", "main": "a"}
 PAIRED = frozenset("div section ul ol table td th header blockquote dl p li h1 h2 h3 h4 h5 h6".split()) | set(REGIONS)
 # Names in a class, id or role that mark a region outside the main text.
+# A name that says what a region goes with or lacks, like with-sidebar, marks none.
 OUTSIDE = re.compile(
-    r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|popup|modal|newsletter|subscribe|"
+    r"(?i)(?:^|[\s_-])(?<!\bwith[_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwithout[_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|popup|modal|newsletter|subscribe|"
     r"comments?|disqus|replies|sidebar|side|menu|nav\w*|breadcrumbs?|footer|header|masthead|share|social|related|login|search|form)(?:$|[\s_-])"
 )
 PART = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
     re.S | re.I,
 )
+FORM_END = re.compile(r"</form\s*>", re.I)
+PAGE_PART = re.compile(r"<(?:article|main|h1|nav|header|footer)\b", re.I)
 NAMED = re.compile(r"(?i)\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))")
 
 
@@ -102,6 +120,10 @@ def blocks(page: str) -> list[tuple[str, str, int, int]]:
                 if opened and opened[-1][0] == name:
                     opened.pop()
             own = REGIONS.get(name, region)
+            if name == "form":
+                end = FORM_END.search(page, at)
+                if PAGE_PART.search(page, at, end.start() if end else len(page)):
+                    own = region  # a form around a whole page
             if region == "x" or name == "header" and region != "a" or tag[4] and any(OUTSIDE.search(" ".join(filter(None, m))) for m in NAMED.findall(tag[4])):
                 own = "x"
             opened.append((name, own))
@@ -114,11 +136,17 @@ def blocks(page: str) -> list[tuple[str, str, int, int]]:
 
 
 def features(regions: list[str], words: np.ndarray, linked: np.ndarray) -> np.ndarray:
-    """One row per block: region flags, words and link density of it and its neighbours."""
-    density = linked / np.maximum(words, 1)
+    """One row per block: region flags, words and link density of it and its neighbours.
+
+    A neighbour in another region says nothing about links around a block, so its
+    density counts as 0. The greater density of both neighbours is a figure of its own:
+    it tells a list of links from a single one.
+    """
+    density, kinds = linked / np.maximum(words, 1), np.array(regions, "U1")
+    same = np.concatenate(([False], kinds[1:] == kinds[:-1], [False]))
     before, after = (lambda x: np.concatenate(([0], x[:-1]))), (lambda x: np.concatenate((x[1:], [0])))
-    kind = np.array([[r == "a", r == "x"] for r in regions], float).reshape(-1, 2)
-    return np.column_stack([kind, words, density, before(words), before(density), after(words), after(density)])
+    around = before(density) * same[:-1], after(density) * same[1:]
+    return np.column_stack([kinds == "a", kinds == "x", np.maximum(*around), density, words, before(words), around[0], after(words), around[1]]).astype(float)
 
 
 def grown(x: np.ndarray, y: np.ndarray, depth: int = 6) -> tuple | bool:

@@ -78,11 +78,12 @@ def double_array(keys: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.nda
 
 
 @lru_cache(maxsize=4)
-def load_vocabulary(model_file: str) -> Vocabulary:
+def load_vocabulary(model_file: str, merge_ranks: bool = True) -> Vocabulary:
     """Read a SentencePiece model file with byte pieces.
 
-    Scores of merge-based vocabularies are ranks, not log probabilities; they are
-    turned into those of Zipf's law. Control pieces are never produced, nor are
+    Scores of merge-based vocabularies are ranks, not log probabilities; with
+    `merge_ranks` they are turned into those of Zipf's law. Vocabularies with log
+    scores of their own are read with merge_ranks=False. Control pieces are never produced, nor are
     pieces with a marker after another character, so no piece spans two words.
     """
     import sentencepiece
@@ -91,7 +92,7 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     n = model.get_piece_size()
     pieces, byte_ids, keys = [], [0] * 256, {}
     scores = np.array([model.get_score(i) for i in range(n)])
-    if np.array_equal(scores, np.floor(scores)):
+    if merge_ranks:
         scores = -np.log(1 - scores) - math.log(math.log(n + 1))
     for i in range(n):
         piece = model.id_to_piece(i).encode()
@@ -139,8 +140,8 @@ class Encoder:
         ids: list[int] = []
         while n:
             n, found = back[n]
-            ids[:0] = found
-        return np.array(ids, np.int32).tobytes()
+            ids += found[::-1]
+        return np.array(ids[::-1], np.int32).tobytes()
 
     def text(self, text: str) -> bytes:
         """The ids of a whole text; it is read as if a space stood before it."""

@@ -107,7 +107,8 @@ class WarcReader(DataSourceReader):
     def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
         """Take equality, membership and prefix tests on header columns."""
         for f in filters:
-            column = f.attribute[0] if len(f.attribute) == 1 and f.attribute[0] in HEADERS else None if hasattr(f, "attribute") else None
+            path = getattr(f, "attribute", ())  # negations and the like have none
+            column = path[0] if len(path) == 1 and path[0] in HEADERS else None
             if column and isinstance(f, (EqualTo, In, StringStartsWith, IsNotNull)):
                 value = f.value if not isinstance(f, IsNotNull) else None
                 self.tests.append((type(f).__name__, HEADERS[column].lower(), value))
@@ -148,8 +149,11 @@ class WarcReader(DataSourceReader):
                 block = record.body() if self.with_payload else record.text
                 if not self.with_payload:
                     record.skip()
-                http, _, payload = block.partition(b"\r\n\r\n")
-                length = next((int(x[15:]) for x in http.decode("latin-1").lower().split("\r\n") if x.startswith("content-length:")), None)
+                if record.headers.get("content-type", "").lower().startswith("application/http"):
+                    http, _, payload = block.partition(b"\r\n\r\n")
+                    length = next((int(x[15:]) for x in http.decode("latin-1").lower().split("\r\n") if x.startswith("content-length:")), None)
+                else:
+                    payload, length = block, int(record.headers.get("content-length", 0))
                 rows.append([*[record.headers.get(h.lower()) for h in HEADERS.values()], length, *[payload if own else None] * self.with_payload])
                 held += len(block) + 500
                 if held > BATCH_BYTES:

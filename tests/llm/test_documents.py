@@ -143,6 +143,21 @@ def test_licences(spark):
     assert found[3].first_word is None and found[3].n_words == 0
 
 
+def test_versions_and_kinds_of_licences(spark):
+    expected = {
+        "GNU General Public License version 2": "gpl,gpl-2.0",
+        "redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software "
+        "Foundation, either version 3 of the License, or (at your option) any later version.": "gpl,gpl-3.0",
+        "GNU Lesser General Public License version 3": "gpl",
+        "licensed under CC BY-NC-SA 4.0": "cc-by,cc-by-nc-sa",
+        "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 license": "cc-by-nc-nd",
+        "dedicated to the public domain by its author": "public-domain",
+        "dedicated to the public domain under CC0 1.0": "cc0,public-domain",
+    }
+    rows = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    assert {list(expected)[r.doc_id]: r.labels for r in license_scan(rows).collect()} == expected
+
+
 def test_licences_hold_to_their_end(spark):
     mit = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
         documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
