@@ -15,13 +15,18 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+T = TypeVar("T")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared scratch folder: spark.checkpoint.dir.
 
@@ -45,6 +50,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def together(steps: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
+    """The results of independent steps, run side by side so that small ones share the cluster."""
+    with ThreadPoolExecutor(at_once) as pool:
+        return [running.result() for running in [pool.submit(step) for step in steps]]
+
+
 def set_down(df: DataFrame, name: str) -> DataFrame:
     """Write `df` under the shared folder and read it back, for rows that several steps read.
 

@@ -39,8 +39,8 @@ PARTIES = {
 
 
 def postal_area(zip_column: str) -> Column:
-    """One of at most a hundred groups of zip prefixes that begin alike."""
-    return F.crc32(F.substring(zip_column, 1, 2).cast("binary")) % 100
+    """One of sixteen groups of zip prefixes; those that begin alike are in one group."""
+    return F.crc32(F.substring(zip_column, 1, 2).cast("binary")) % 16
 
 
 def category_group(column: str = "product_category_name") -> Column:

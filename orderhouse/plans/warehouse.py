@@ -6,6 +6,8 @@ each step on its own, each taking the SparkSession and the export folder.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +31,10 @@ def _table(wh: Warehouse, name: str) -> DataFrame:
 
 def stage_exports(store: TableStore, exports: dict[str, DataFrame]) -> list[Stored]:
     """The eight staging tables, staged under declared all-string schemas."""
-    return [
-        store.stage(exports[name].select(*columns), f"staging/{STAGING_NAMES[name]}", schema=", ".join(f"{c} string" for c in columns))
+    return storage.together(
+        partial(store.stage, exports[name].select(*columns), f"staging/{STAGING_NAMES[name]}", schema=", ".join(f"{c} string" for c in columns))
         for name, columns in EXPORT_COLUMNS.items()
-    ]
+    )
 
 
 def load_raw_exports(
@@ -359,10 +361,10 @@ def check_columns(spark: SparkSession, root: str | None, *, warehouse: Warehouse
 
 def _judged(store: TableStore, exports: dict[str, DataFrame]) -> list[Stored]:
     """Every export's rows with their reason, staged in two parts: rows fit to load, and the others."""
-    return [
-        store.stage(quarantine.judged_rows(name, exports[name]), f"rows/{name}", split=("bad", F.col("reason").isNotNull()))
+    return storage.together(
+        partial(store.stage, quarantine.judged_rows(name, exports[name]), f"rows/{name}", split=("bad", F.col("reason").isNotNull()))
         for name in EXPORT_COLUMNS
-    ]
+    )
 
 
 def quarantine_bad_rows(
@@ -423,26 +425,31 @@ def stage_model(store: TableStore, wh: Warehouse) -> list[Stored]:
     affects. Rows without an order, and the sums behind the mean coordinates, are kept
     for the deliveries to come.
     """
-    orders = storage.stage_by_month(store, arrived_orders(wh.export("src_orders")), "model/orders")
-    sums = store.stage(dimensions.geolocation_partials(wh.export("src_geolocation")), "state/zip_sums")
+    def placed_orders() -> Stored:
+        # Arranging by month reads its input twice; the timestamps are parsed only once.
+        return storage.stage_by_month(store, storage.set_down(arrived_orders(wh.export("src_orders")), "orders"), "model/orders")
+
+    orders, sums = storage.together([
+        placed_orders, partial(store.stage, dimensions.geolocation_partials(wh.export("src_geolocation")), "state/zip_sums"),
+    ])
     zips = store.stage(dimensions.finish_geolocation(store.read(sums)), "model/dim_geolocation", schema=DECLARED["dim_geolocation"].columns)
-    wh = wh.given(orders=store.read(orders).drop("arrived"), dim_geolocation=store.read(zips))
-    out = [orders, sums, zips]
+    known = wh.given(orders=store.read(orders).drop("arrived"), dim_geolocation=store.read(zips))
     splits = {
         "dim_products": ("category_group", upkeep.category_group()),
         "dim_customers": ("area", upkeep.postal_area("customer_zip_code_prefix")),
         "dim_sellers": ("area", upkeep.postal_area("seller_zip_code_prefix")),
         "dim_date": None,
     }
-    for name, split in splits.items():
-        out.append(store.stage(_table(wh, name), f"model/{name}", split=split, schema=DECLARED[name].columns))
-    for name in ("fact_order_items", "fact_order_payments"):
-        out.append(storage.stage_by_month(store, _table(wh, name), f"model/{name}", schema=DECLARED[name].columns))
-    out.append(store.stage(wh.item_quarantine, "quarantine/fact_order_items"))
-    out.append(store.stage(wh.payment_quarantine, "quarantine/fact_order_payments"))
-    out.append(store.stage(wh.waiting_items, "waiting/order_items"))
-    out.append(store.stage(wh.waiting_payments, "waiting/order_payments"))
-    return out
+    rest = {
+        "quarantine/fact_order_items": known.item_quarantine, "quarantine/fact_order_payments": known.payment_quarantine,
+        "waiting/order_items": known.waiting_items, "waiting/order_payments": known.waiting_payments,
+    }
+    return [orders, sums, zips, *storage.together([
+        *[partial(storage.stage_by_month, store, _table(known, name), f"model/{name}", schema=DECLARED[name].columns)
+          for name in ("fact_order_items", "fact_order_payments")],
+        *[partial(store.stage, _table(known, name), f"model/{name}", split=split, schema=DECLARED[name].columns) for name, split in splits.items()],
+        *[partial(store.stage, df, name) for name, df in rest.items()],
+    ])]
 
 
 def model_counts(wh: Warehouse) -> DataFrame:
@@ -472,10 +479,15 @@ def build_warehouse(
     staged = stage_exports(store, wh.exports) + stage_model(store, wh)
     # Everything after this point reads the stored model instead of rebuilding it.
     stored = StoredWarehouse.of(store, {t.name: t for t in staged}, wh.exports)
+
+    def audited(name: str, job) -> Stored:
+        return store.stage(job(spark, root, warehouse=stored).coalesce(1), f"audits/{name}")
+
     staged += _judged(store, wh.exports)
-    staged.append(store.stage(summarized_orders(stored), "order_summary"))
-    for name, job in (*AUDITS, ("dimension_counts", dimension_counts)):
-        staged.append(store.stage(job(spark, root, warehouse=stored).coalesce(1), f"audits/{name}"))
+    staged += storage.together([
+        lambda: store.stage(summarized_orders(stored), "order_summary"),
+        *[partial(audited, name, job) for name, job in (*AUDITS, ("dimension_counts", dimension_counts))],
+    ])
     store.publish(*staged, notes={"deliveries": []})
     return model_counts(stored)
 
