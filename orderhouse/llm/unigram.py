@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -114,25 +115,27 @@ class Encoder:
         self.v, self.known = vocabulary, {}
         self.base, self.check, self.value = (x.tolist() for x in (vocabulary.base, vocabulary.check, vocabulary.value))
         self.scores = vocabulary.scores.tolist()
+        # In the trie a space takes the three bytes of its marker.
+        self.longest = 3 * max(map(len, vocabulary.pieces))
 
     def word(self, word: str) -> bytes:
         """The ids of a word with its leading spaces, as 32-bit integers."""
-        data = b"".join(MARKER if c == " " else b"\xff" if c == "▁" else c.encode() for c in word)
+        data = word.encode().replace(MARKER, b"\xff").replace(b" ", MARKER)
         base, check, value, scores = self.base, self.check, self.value, self.scores
-        n, low = len(data), -1e30
+        n, low, longest = len(data), -1e30, self.longest
         best, back = [0.0] + [low] * n, [(0, ())] * (n + 1)
         for i in range(n):
             if best[i] == low:
                 continue
-            here, state = best[i], 0
-            for j in range(i, n):
-                follow = base[state] + data[j]
+            here, state, j = best[i], 0, i
+            for byte in data[i : i + longest]:
+                follow = base[state] + byte
                 if check[follow] != state or not follow:
                     break
-                state = follow
+                state, j = follow, j + 1
                 piece = value[state]
-                if piece >= 0 and here + scores[piece] > best[j + 1]:
-                    best[j + 1], back[j + 1] = here + scores[piece], (i, (piece,))
+                if piece >= 0 and here + scores[piece] > best[j]:
+                    best[j], back[j] = here + scores[piece], (i, (piece,))
             width = 1 if data[i] < 0x80 or data[i] == 0xFF else 2 if data[i] < 0xE0 else 3 if data[i] < 0xF0 else 4
             if here + self.v.unknown > best[i + width]:
                 raw = MARKER if data[i] == 0xFF else data[i : i + width].replace(MARKER, b" ")
@@ -141,7 +144,7 @@ class Encoder:
         while n:
             n, found = back[n]
             ids += found[::-1]
-        return np.array(ids[::-1], np.int32).tobytes()
+        return array("i", ids[::-1]).tobytes()
 
     def text(self, text: str) -> bytes:
         """The ids of a whole text; it is read as if a space stood before it."""
