@@ -41,8 +41,8 @@ PLAIN = "".join(map(chr, range(0x20, 0x7F)))
 PRIVATE = "".join(chr(0xF0000 + ord(c)) for c in PLAIN)
 IS_PRIVATE = r"[\x{F0020}-\x{F007E}]"
 
-# Most words of a candidate between two patterns.
-LONGEST = 6
+# Context words are looked up by hash in a table of this many bits, whatever their number.
+SLOTS = 1 << 20
 
 
 def _digits(x: Column) -> Column:
@@ -102,7 +102,7 @@ def _listed(spans: Column) -> Column:
 
 def _context(word: Column) -> Column:
     """A context word without case and outer punctuation; empty for a span found by format."""
-    return F.lower(F.regexp_replace(F.substring(word, 1, 64), r"^[^\p{L}\p{N}=:#]+|[^\p{L}\p{N}=:#]+$", ""))
+    return F.lower(F.regexp_replace(word, r"^[^\p{L}\p{N}=:#]++|(?<=[\p{L}\p{N}=:#])[^\p{L}\p{N}=:#]++$", ""))
 
 
 def _sealed(text: Column, spans: Column) -> Column:
@@ -120,16 +120,25 @@ def _sealed(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) == 0, text).otherwise(sealed)
 
 
-def _surrounded(spans: Column, text: Column) -> Column:
-    """(start, end, token, before, after) of each span: the words around the whole of it."""
-    def around(s: Column) -> Column:
-        first = F.greatest(s["start"] - 256, F.lit(0))
-        before = F.split(text.substr(first + 1, s["start"] - first), GAP)
-        after = F.split(text.substr(s["end"] + 1, F.lit(256)), GAP, 3)
-        return F.struct(s["start"].alias("start"), s["end"].alias("end"), s["match"].alias("token"),
-                        _context(F.coalesce(F.get(before, F.size(before) - 2), F.lit(""))).alias("before"),
-                        _context(F.coalesce(F.get(after, F.lit(1)), F.lit(""))).alias("after"))
-    return F.transform(spans, around)
+def _in_words(sealed: Column) -> Column:
+    """The words of a sealed text that matter, each with the words around it.
+
+    `seeds` are those that hold spans found by format, `tokens` those with enough
+    digits to be marked wherever they stand; tokens have their places too.
+    """
+    def around(words: Column, wanted) -> Column:
+        row = lambda i: F.struct(F.get(words, i).alias("token"), _context(F.coalesce(F.get(words, i - 1), F.lit(""))).alias("before"),
+                                 _context(F.coalesce(F.get(words, i + 1), F.lit(""))).alias("after"))
+        return F.transform(F.array_compact(F.transform(words, lambda w, i: F.when(wanted(w), i))), row)
+
+    def both(words: Column) -> Column:
+        seeds = F.transform(around(words, lambda w: w.rlike(IS_PRIVATE)), lambda s: s.withField("token", F.regexp_replace(s["token"], f"[^{IS_PRIVATE[1:]}+", "")))
+        # The same words in the same order as the places.
+        tokens = F.zip_with(_spans(sealed, "context", TOKEN), around(words, lambda w: _valid("context", w)),
+                            lambda place, t: t.withField("start", place["start"]).withField("end", place["end"]))
+        return F.struct(seeds.alias("seeds"), tokens.alias("tokens"))
+
+    return let(F.split(sealed, GAP), both)
 
 
 def _sides(rows: DataFrame, *columns: str) -> DataFrame:
@@ -139,23 +148,37 @@ def _sides(rows: DataFrame, *columns: str) -> DataFrame:
     ).select(*columns, "s.*").where("word <> ''")
 
 
-def _fillers(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+def _slot(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(SLOTS)).cast("int")
+
+
+def _slots_taken(patterns: DataFrame) -> dict[str, Column]:
+    """Per side, a bit for each slot that a pattern's word falls into, in a fixed number of integers."""
+    bits = {"before": [0] * (SLOTS // 64), "after": [0] * (SLOTS // 64)}
+    slots = patterns.select("side", _slot(F.col("word")).alias("slot"))
+    for r in slots.groupBy("side", F.expr("slot div 64").alias("at")).agg(F.expr("bit_or(shiftleft(1L, slot % 64))").alias("bits")).collect():
+        bits[r["side"]][r["at"]] = r["bits"]
+    return {side: F.split(F.lit(",".join(map(str, b))), ",").cast("array<bigint>") for side, b in bits.items()}
+
+
+def _fillers(texts: DataFrame, patterns: DataFrame, longest: int) -> DataFrame:
     """What stands in the patterns and was not found by format.
 
     (text_key, place, n, token, before, after): `n` words from word `place` on and
-    the words around them. More than one word needs a pattern on both sides.
+    the words around them. More than one word needs a pattern on both sides. A few
+    rows stand beside words that only share a slot with a pattern; joins with the
+    patterns leave them out.
     """
-    words = {"before": [], "after": []}
-    for r in patterns.select("side", "word").collect():
-        words[r.side].append(r.word)
+    taken = _slots_taken(patterns)
 
     def standing(w: Column, c: Column) -> Column:
-        places = lambda side, step: F.array_compact(F.transform(c, lambda x, i: F.when(x.isin(words[side]), i + step)))
+        fits = lambda x, side: (x != "") & let(_slot(x), lambda s: F.getbit(F.get(taken[side], F.shiftright(s, 6)), s % 64) == 1)
+        places = lambda side, step: F.array_compact(F.transform(c, lambda x, i: F.when(fits(x, side), i + step)))
         row = lambda i, n: F.struct(
             i.alias("place"), n.alias("n"), F.array_join(F.slice(w, i + 1, n), " ").alias("token"),
             F.coalesce(F.get(c, i - 1), F.lit("")).alias("before"), F.coalesce(F.get(c, i + n), F.lit("")).alias("after"))
         inside = lambda i: (i >= 0) & (i < F.size(w))
-        more = lambda i: F.transform(F.filter(F.array(*map(F.lit, range(2, LONGEST + 1))), lambda n: F.get(c, i + n).isin(words["after"])), lambda n: row(i, n))
+        more = lambda i: F.transform(F.filter(F.sequence(F.lit(1), F.lit(longest)), lambda n: (n > 1) & fits(F.get(c, i + n), "after")), lambda n: row(i, n))
         return let(places("before", 1), lambda lead: F.concat(
             F.transform(F.filter(F.array_union(lead, places("after", -1)), inside), lambda i: row(i, F.lit(1))),
             F.flatten(F.transform(F.filter(lead, inside), more))))
@@ -179,7 +202,7 @@ def _placed(fillers: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _discovered(matched: DataFrame, rounds: int, confidence: float, support: int) -> DataFrame:
+def _discovered(matched: DataFrame, rounds: int, confidence: float, support: int, longest: int) -> DataFrame:
     """Places of what its contexts give away: (text_key, start, end)."""
     spans = lambda column: matched.select("text_key", F.explode(column).alias("t")).select("text_key", "t.*")
     pattern = ["side", "word"]
@@ -194,11 +217,11 @@ def _discovered(matched: DataFrame, rounds: int, confidence: float, support: int
     for _ in range(rounds):
         patterns = stored(known.groupBy(*pattern).agg(F.count(F.lit(1)).alias("known")).where(F.col("known") >= support), "patterns")
         # A pattern with too many unknown fillers in some of the texts has too many in all.
-        few = others(_fillers(matched.where("pmod(text_key.h, 64) = 0"), patterns))
+        few = others(_fillers(matched.where("pmod(text_key.h, 64) = 0"), patterns, longest))
         patterns = stored(patterns.join(few, pattern, "left").where(F.coalesce("others", F.lit(0)) < F.col("known")).drop("others"), "patterns")
         if patterns.isEmpty():
             break
-        fillers = stored(_fillers(matched, patterns), "fillers")
+        fillers = stored(_fillers(matched, patterns, longest), "fillers")
         trusts = stored(
             patterns.join(others(fillers), pattern, "left").where(F.coalesce("others", F.lit(0)) < F.col("known"))
             .select(*pattern, (F.col("known") / (F.col("known") + F.coalesce("others", F.lit(0)) + 1)).alias("trust")), "pattern-trusts",
@@ -220,14 +243,15 @@ def _discovered(matched: DataFrame, rounds: int, confidence: float, support: int
 
 
 def personal_data(
-    docs: DataFrame, text_column: str = "text", *, rounds: int = 2, confidence: float = 0.9, support: int = 3,
+    docs: DataFrame, text_column: str = "text", *, rounds: int = 2, confidence: float = 0.9, support: int = 3, longest: int = 6,
 ) -> DataFrame:
     """`docs` with the column pii: every span of personal data, sorted by place.
 
     A span has start, end (code points, end exclusive) and rank, its kind's place
     in KINDS; spans of different kinds may overlap. `rounds` is how often patterns
     and tokens score each other, `confidence` the score a discovered token needs,
-    `support` the known tokens a pattern needs. A discovered token of 8 characters
+    `support` the known tokens a pattern needs, `longest` how many words one discovered
+    identifier may have. A discovered token of 8 characters
     with 4 digits is marked wherever it stands, a shorter one or one of several
     words in its patterns only. Null texts have no spans; repeated rows get the
     same ones. Other columns stay, except one already named pii.
@@ -238,11 +262,9 @@ def personal_data(
     formats = F.sort_array(F.concat(*[_spans(text, k, p) for k, p in FORMATS.items()]))
     sealed = let(formats, lambda base: F.struct(base.alias("base"), _sealed(text, base).alias("sealed")))
     matched = stored(
-        docs.where(F.length(text) > 0).select(row.alias("text_key"), sealed.alias("s")).select("text_key", "s.*", let(
-            F.col("s.sealed"), lambda x: F.struct(_surrounded(F.col("s.base"), x).alias("seeds"), _surrounded(_spans(x, "context", TOKEN), x).alias("tokens"))
-        ).alias("t")).select("text_key", "base", "sealed", "t.*"), "personal-data",
+        docs.where(F.length(text) > 0).select(row.alias("text_key"), sealed.alias("s")).select("text_key", "s.*", let(F.col("s.sealed"), _in_words).alias("t")).select("text_key", "base", "sealed", "t.*"), "personal-data",
     )
-    found = _discovered(matched, rounds, confidence, support).groupBy("text_key").agg(F.collect_set(F.struct(
+    found = _discovered(matched, rounds, confidence, support, longest).groupBy("text_key").agg(F.collect_set(F.struct(
         "start", F.lit(KINDS.index("context")).alias("rank"), "end")).alias("new"))
     short = F.transform("base", lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end")))
     spans = matched.where("size(base) > 0").select("text_key", short.alias("base")).dropDuplicates(["text_key"]).join(found, "text_key", "full")

@@ -117,6 +117,21 @@ def test_contexts_of_whole_spans_give_identifiers_away(spark):
     assert found[300] == "context:9:23"
 
 
+def test_long_context_words_and_long_identifiers(spark):
+    # Made-up addresses and identifiers; the word before them is longer than any usual one.
+    label = "reference-" * 40 + "number:"
+    rows = [(i, f"w{i} {label}{' ' * 300}n{i}@mail.example.com t{i}") for i in range(40)]
+    rows += [(50 + i, f"v{i} n{i}@mail.example.com {'=' * 5_000}thanks{'!' * 5_000} u{i}") for i in range(20)]
+    rows += [(90, f"a {label} QX-7 b"), (91, f"{label} a1 b2 c3 d4 e5 f6 g7 h8 {'=' * 5_000}thanks c"), (92, "!" * 200_000 + "a" + "!" * 200_000 + "a b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.spans.split(",") for r in span_report(personal_data(docs, longest=8)).collect()}
+    start = len(label) + 1
+    assert f"context:{start + 2}:{start + 6}" in found[90]
+    assert f"context:{start}:{start + 23}" in found[91] and found[92] == [""]
+    shorter = {r.doc_id: r.spans.split(",") for r in span_report(personal_data(docs, longest=7)).collect()}
+    assert f"context:{start}:{start + 23}" not in shorter[91]
+
+
 def test_mixture_reads_every_document_and_limits_repeats(spark):
     rows = [(i, "a b c d", "big" if i < 3000 else None if i < 3600 else "small") for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
