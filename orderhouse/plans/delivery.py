@@ -1,4 +1,4 @@
-"""Delivery analyses over shipments: routes between states and distance bands.
+"""Delivery analyses: routes between states, distance bands, and who causes delays.
 
 A shipment is one seller's part of an order, a distinct (order_id, seller_key).
 Shipments are formed by aggregating the item fact on (order_id, seller_key),
@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderhouse.functions import band, pct, ratio
+from orderhouse.functions import band, parse_date, parse_money, pct, ratio
+from orderhouse.operators.facts import distinct_items
 from orderhouse.operators.joins import salted_lookup
 from orderhouse.plans.base import model
 from orderhouse.plans.model import Warehouse
-from orderhouse.plans.model_sql import count_mean, pct as sql_pct, with_model
+from orderhouse.plans.model_sql import count_mean, money, pct as sql_pct, ts, with_model
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -143,3 +144,50 @@ SELECT distance_band, shipments, avg_distance_km, {count_mean('days', 'shipments
   {sql_pct('late', 'shipments')} AS late_pct
 FROM g ORDER BY distance_band
 """)
+
+
+def late_delivery_causes(
+    spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Per seller, how many late items had been on time with the shipping limit kept.
+
+    An item's overrun is the days from its limit to its handover to the carrier. The
+    seller caused the delay if the overrun explains all days late, shared in it if it
+    explains some, and had no part in it without an overrun. Items without a limit or
+    a handover day stay unknown.
+    """
+    wh = model(spark, root, warehouse)
+    items = distinct_items(wh.export("src_order_items")).filter(
+        parse_money("price").isNotNull() & parse_money("freight_value").isNotNull()
+    ).select("order_id", F.col("seller_id").alias("seller_key"), parse_date("shipping_limit_date").alias("_limit"))
+    late = wh.orders.select(
+        "order_id", F.to_date("carrier_delivered_ts").alias("_handover"),
+        F.datediff(F.to_date("customer_delivered_ts"), F.to_date("estimated_delivery_ts")).alias("_late"),
+    ).filter("_late > 0")
+    overrun = F.datediff("_handover", "_limit")
+    counted = lambda condition, name: F.count(F.when(condition, 1)).alias(name)
+    return items.join(late, "order_id").groupBy("seller_key").agg(
+        F.count(F.lit(1)).alias("late_items"),
+        counted((overrun > 0) & (overrun >= F.col("_late")), "seller_items"),
+        counted((overrun > 0) & (overrun < F.col("_late")), "shared_items"),
+        counted(overrun <= 0, "other_items"),
+        counted(overrun.isNull(), "unknown_items"),
+    )
+
+
+LATE_DELIVERY_CAUSES_SQL = with_model(f"""
+, limits AS (
+  SELECT DISTINCT ON (order_id, order_item_id) order_id, seller_id AS seller_key, CAST({ts('shipping_limit_date')} AS DATE) AS until
+  FROM src_order_items WHERE {money('price')} IS NOT NULL AND {money('freight_value')} IS NOT NULL
+), late AS (
+  SELECT seller_key, CAST(carrier_delivered_ts AS DATE) - until AS overrun,
+    CAST(customer_delivered_ts AS DATE) - CAST(estimated_delivery_ts AS DATE) AS days
+  FROM limits JOIN orders_cur USING (order_id)
+)
+SELECT seller_key, count(*) AS late_items,
+  count(*) FILTER (WHERE overrun > 0 AND overrun >= days) AS seller_items,
+  count(*) FILTER (WHERE overrun > 0 AND overrun < days) AS shared_items,
+  count(*) FILTER (WHERE overrun <= 0) AS other_items,
+  count(*) FILTER (WHERE overrun IS NULL) AS unknown_items
+FROM late WHERE days > 0 GROUP BY 1
+""")
