@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import STAGES
 from orderhouse.llm.licenses import license_scan
 from orderhouse.llm.mixing import mix_sources
 from orderhouse.llm.near_duplicates import near_duplicates
@@ -209,3 +210,12 @@ def test_licences_hold_to_their_end(spark):
     texts = [mit, bsd, two_clauses, isc, *changed]
     found = license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
     assert [r.labels for r in found] == ["mit", "bsd", "bsd", "isc", "", "", ""]
+
+
+def test_privacy_stage_masks_and_keeps_the_rest(spark):
+    # Made-up addresses.
+    rows = [(1, "write to a@mail.example.com now", "en", "web", 31), (2, None, None, None, None), (3, "nothing here", "en", "web", 12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int")
+    out = dict(STAGES)["privacy"](spark, docs, "")
+    assert out.schema.names == docs.schema.names
+    assert {tuple(r) for r in out.collect()} == {(1, "write to [EMAIL] now", "en", "web", 20), *rows[1:]}
