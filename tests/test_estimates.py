@@ -101,6 +101,18 @@ def test_delivery_days_model_beats_median(spark):
     assert mae <= 0.9 * base
 
 
+def test_repeat_buyers_are_scored_from_rows_written_once(spark):
+    root = data_dir(ROOT)
+    wh = Warehouse.load(spark, root)
+    people = wh.dim_customers.select("customer_id", "customer_unique_id")
+    dates = {}
+    for r in wh.orders.filter(live() & F.col("purchase_ts").isNotNull()).join(people, "customer_id").collect():
+        dates.setdefault(r.customer_unique_id, []).append(r.purchase_ts.date())
+    scored = predictive.repeat_buyer_propensity(spark, root, warehouse=wh)
+    assert sorted((r[0], r[1]) for r in scored.collect()) == sorted((p, d[0]) for p, d in dates.items() if len(d) == 1)
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+
+
 def test_clusters_and_forecast_are_well_formed(spark):
     root = data_dir(ROOT)
     clusters = predictive.customer_location_clusters(spark, root, k=5)
