@@ -180,7 +180,8 @@ class TableStore:
         schema = StructType.fromJson(json.loads(table.schema))
         columns = [c for c in schema.names if with_split or c != table.split]
         if not table.parts:
-            return self.spark.createDataFrame([], schema).select(*columns)
+            # The limit tells the optimizer that there are no rows, so joins with them vanish.
+            return self.spark.createDataFrame([], schema).limit(0).select(*columns)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{table.name}")
         return reader.parquet(*[f"{self.folder}/{p}" for p in table.parts.values()]).select(*columns)
 

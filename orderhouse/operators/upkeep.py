@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.operators import dimensions, facts
-from orderhouse.operators.orders import arrived_orders, latest_of
+from orderhouse.operators.orders import arrived_orders
 from orderhouse.operators.storage import Stored, TableStore, purchase_month, set_down, stage_by_month
 from orderhouse.sources import EXPORT_COLUMNS, STAGING_NAMES
 
@@ -64,22 +64,33 @@ def sales(store: TableStore, tables: dict[str, Stored], arrived: dict[str, DataF
     again changes nothing.
     """
     new = set_down(arrived_orders(arrived["src_orders"], delivery), "arrived-orders")
-    typed, touched = {}, new.select("order_id")
-    for fact, (export, type_rows, _, key, waiting, _) in FACTS.items():
+    # Each source of an order's change has a bit, so one grouping tells the orders as they
+    # stand now, what touched them and the month they were stored in.
+    stored, by = 1, {ORDERS: 2}
+    seen = new.withColumn("_by", F.lit(by[ORDERS])).unionByName(store.read(tables[ORDERS]).withColumn("_by", F.lit(stored)))
+    typed = {}
+    for fact, (export, type_rows, _, _, waiting, _) in FACTS.items():
         if export in arrived and fact in tables:
             good, bad = type_rows(arrived[export])
-            rows = good.unionByName(store.read(tables[waiting])).dropDuplicates(key)
-            typed[fact] = set_down(rows, "arrived-rows"), bad
-            touched = touched.unionByName(typed[fact][0].select("order_id"))
-    touched = touched.distinct()
-    stored_orders = store.read(tables[ORDERS])
-    old = set_down(stored_orders.join(touched, "order_id", "left_semi"), "orders-before")
-    now = set_down(latest_of(new.unionByName(old)), "orders-now")
-    changed = now.join(new.select("order_id"), "order_id", "left_semi")
-    replaced = old.join(new.select("order_id"), "order_id", "left_semi")
-
-    out = []
-    months = _values(purchase_month(), replaced, changed)
+            typed[fact] = set_down(good.unionByName(store.read(tables[waiting])), "arrived-rows"), bad
+            by[fact] = 2 * max(by.values())
+            ids = typed[fact][0].select("order_id", F.lit(by[fact]).alias("_by"))
+            seen = seen.unionByName(ids, allowMissingColumns=True)
+    now = set_down(seen.groupBy("order_id").agg(
+        F.max_by(F.struct(*new.columns), "arrived").alias("row"), F.bit_or("_by").alias("_by"),
+        F.max(F.when(F.col("_by") == stored, purchase_month())).alias("_before"),
+    ).where(F.col("row").isNotNull() & (F.col("_by") > stored)).select("row.*", "_by", "_before"), "orders-now")
+
+    def touched(*sources: str) -> DataFrame:
+        return now.where(F.col("_by").bitwiseAND(F.lit(sum(by[source] for source in sources))) != 0)
+
+    def months_of(orders: DataFrame) -> list:
+        """The purchase months that hold the orders, and those that held them before."""
+        before = orders.where(F.col("_by").bitwiseAND(F.lit(stored)) != 0).select(F.col("_before").alias("month"))
+        return _values(F.col("month"), orders.select(purchase_month().alias("month")), before)
+
+    out, changed = [], touched(ORDERS).select(*new.columns)
+    months = months_of(touched(ORDERS))
     if months:
         out.append(store.rewrite(
             tables[ORDERS], months,
@@ -88,17 +99,17 @@ def sales(store: TableStore, tables: dict[str, Stored], arrived: dict[str, DataF
         ))
     for fact, (rows, bad) in typed.items():
         _, _, keyed, key, waiting, held = FACTS[fact]
-        ids = changed.select("order_id").unionByName(rows.select("order_id")).distinct()
-        months = _values(purchase_month(), old.join(ids, "order_id", "left_semi"), now.join(ids, "order_id", "left_semi"))
+        months = months_of(touched(ORDERS, fact))
 
         def renewed(part: DataFrame) -> DataFrame:
             own = part.join(now.select("order_id"), "order_id", "left_semi").select(*rows.columns)
-            again = own.unionByName(rows).dropDuplicates(key)
+            # Dealt by order alone, so that removing copies and finding the order share one shuffle.
+            again = own.unionByName(rows).repartition("order_id").dropDuplicates(key)
             return part.join(now.select("order_id"), "order_id", "left_anti").unionByName(keyed(again, now))
 
         if months:
             out.append(store.rewrite(tables[fact], months, renewed, lambda r: stage_by_month(store, r, fact)))
-        out.append(store.stage(rows.join(now.select("order_id"), "order_id", "left_anti"), waiting))
+        out.append(store.stage(rows.join(now.select("order_id"), "order_id", "left_anti").dropDuplicates(key), waiting))
         if held in tables:
             out.append(store.stage(store.read(tables[held]).unionByName(bad).dropDuplicates(key), held))
     return out

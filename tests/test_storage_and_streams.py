@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderhouse.operators import dimensions, upkeep
-from orderhouse.operators.storage import TableStore
+from orderhouse.operators.storage import Stored, TableStore
 from orderhouse.plans import warehouse as W
 from orderhouse.plans.model import StoredWarehouse, Warehouse
 from orderhouse.plans.revenue import revenue_by_month
@@ -156,3 +156,10 @@ def test_a_batch_applied_again_changes_nothing(spark, scratch_dir):
     for batch in (0, 0, 1, 1):
         target(rows, batch)
     assert target.store.read("state/zip_sums").first().lat_n == 2
+
+
+def test_joins_with_a_table_without_rows_vanish(spark, scratch_dir):
+    empty = TableStore(spark, scratch_dir).read(Stored("orders", spark.range(0).schema.json(), "purchase_month", {}))
+    left = spark.range(5).join(empty, "id", "left_anti")
+    assert left.count() == 5
+    assert "Join" not in left._jdf.queryExecution().optimizedPlan().toString()
