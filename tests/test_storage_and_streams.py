@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from orderhouse.operators import dimensions, upkeep
+from orderhouse.operators import dimensions, facts, upkeep
 from orderhouse.operators.storage import Stored, TableStore
 from orderhouse.plans import warehouse as W
 from orderhouse.plans.model import StoredWarehouse, Warehouse
@@ -163,3 +163,15 @@ def test_joins_with_a_table_without_rows_vanish(spark, scratch_dir):
     left = spark.range(5).join(empty, "id", "left_anti")
     assert left.count() == 5
     assert "Join" not in left._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_only_rows_with_bad_money_move_to_the_quarantine(spark):
+    items = spark.createDataFrame(
+        [("o1", "1", "p", "s", "", "1.00", "2.00"), ("o2", "1", "p", "s", "", "1,00", "2.00"), ("o2", "1", "p", "s", "", "1,00", "2.00")],
+        ", ".join(f"{c} string" for c in EXPORT_COLUMNS["src_order_items"]),
+    )
+    good, bad = facts.typed_items(items)
+    assert [r.order_id for r in good.collect()] == ["o1"]
+    assert [(r.order_id, r.price) for r in bad.collect()] == [("o2", "1,00")]
+    plan = bad._jdf.queryExecution().optimizedPlan().toString()
+    assert "Filter" in plan[plan.index("Repartition"):]
