@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -113,6 +114,17 @@ def test_repeat_buyers_are_scored_from_rows_written_once(spark):
     assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
 
 
+def test_trees_keep_one_number_per_feature(spark):
+    features = predictive.NUMERIC_FEATURES + predictive.CATEGORICAL_FEATURES
+    rows = spark.range(40).select(
+        *[(F.col("id") % 7).cast("double").alias(c) for c in predictive.NUMERIC_FEATURES],
+        *[F.concat(F.lit("c"), F.col("id")).alias(c) for c in predictive.CATEGORICAL_FEATURES], (F.col("id") % 2).cast("double").alias("late"),
+    )
+    trees = GBTClassifier(labelCol="late", featuresCol="features", maxIter=1, maxDepth=1)
+    fitted = predictive._pipeline(trees, by_target=True).fit(rows)
+    assert fitted.stages[-1].numFeatures == len(features)
+
+
 def test_clusters_and_forecast_are_well_formed(spark):
     root = data_dir(ROOT)
     clusters = predictive.customer_location_clusters(spark, root, k=5)
