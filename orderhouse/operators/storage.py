@@ -14,7 +14,7 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 from typing import TypeVar
@@ -26,6 +26,9 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+# Ids are hexadecimal text, which zstd stores in about half the room of the default codec.
+CODEC = "zstd"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared scratch folder: spark.checkpoint.dir.
@@ -62,7 +65,7 @@ def set_down(df: DataFrame, name: str) -> DataFrame:
     Cuts the lineage: a lost executor costs a reread of files.
     """
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=CODEC)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -88,6 +91,16 @@ class Stored:
         """This unsplit table with the rows of `new` added."""
         return Stored(self.name, new.schema, None, self.parts | new.parts)
 
+    def without(self, value) -> Stored:
+        """This table without the part that holds `value` of the splitting column."""
+        return Stored(self.name, self.schema, self.split, {k: p for k, p in self.parts.items() if k != self.key(value)})
+
+    def sharing(self, name: str, columns: Sequence[str], values: Iterable | None = None) -> Stored:
+        """An unsplit table `name` over the same files: some columns, of all parts or of those with the given values."""
+        fields = StructType.fromJson(json.loads(self.schema))
+        keys = self.parts if values is None else {self.key(v) for v in values} & self.parts.keys()
+        return Stored(name, StructType([fields[c] for c in columns]).json(), None, {self.parts[k]: self.parts[k] for k in keys})
+
 
 @dataclass(frozen=True)
 class Record:
@@ -140,7 +153,7 @@ class TableStore:
         folder = f"{name}/stored_as=t{uuid.uuid4().hex[:16]}"
         if split:
             df = df.withColumn(*split)
-        writer = df.write.mode("error").options(**(options or {}))
+        writer = df.write.mode("error").options(**{"compression": CODEC} | (options or {}))
         (writer.partitionBy(split[0]) if split else writer).parquet(f"{self.folder}/{folder}")
         parts = {folder: folder}
         if split:
@@ -182,7 +195,11 @@ class TableStore:
         if not table.parts:
             # The limit tells the optimizer that there are no rows, so joins with them vanish.
             return self.spark.createDataFrame([], schema).limit(0).select(*columns)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{table.name}")
+        if with_split:
+            reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{table.name}")
+        else:
+            # The parts may come from tables split in different ways, so folder names are not read as columns.
+            reader = self.spark.read.schema(StructType([schema[c] for c in columns])).option("recursiveFileLookup", "true")
         return reader.parquet(*[f"{self.folder}/{p}" for p in table.parts.values()]).select(*columns)
 
     def rewrite(
@@ -249,3 +266,13 @@ def stage_by_month(store: TableStore, fact: DataFrame, name: str, parts: int | N
         .repartitionByRange(parts, "_month", "_curve").sortWithinPartitions("_month", "_curve").drop("_month", "_curve")
     )
     return store.stage(laid, name, split=("purchase_month", purchase_month()), options=LAYOUT_OPTIONS, schema=schema)
+
+
+def stage_orders(store: TableStore, orders: DataFrame, name: str) -> Stored:
+    """Stage orders in one part per purchase month, each spread over a few tasks.
+
+    Months are dealt by hash: a range would have to be sampled first, which finds the
+    orders twice.
+    """
+    dealt = orders.repartition(purchase_month(), F.crc32("order_id") % 16)
+    return store.stage(dealt, name, split=("purchase_month", purchase_month()))

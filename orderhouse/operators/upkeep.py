@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderhouse.operators import dimensions, facts
 from orderhouse.operators.orders import arrived_orders
-from orderhouse.operators.storage import Stored, TableStore, purchase_month, set_down, stage_by_month
+from orderhouse.operators.storage import Stored, TableStore, purchase_month, set_down, stage_by_month, stage_orders
 from orderhouse.sources import EXPORT_COLUMNS, STAGING_NAMES
 
 ORDERS = "model/orders"
@@ -95,7 +95,7 @@ def sales(store: TableStore, tables: dict[str, Stored], arrived: dict[str, DataF
         out.append(store.rewrite(
             tables[ORDERS], months,
             lambda part: part.join(changed.select("order_id"), "order_id", "left_anti").unionByName(changed),
-            lambda rows: stage_by_month(store, rows, ORDERS),
+            lambda rows: stage_orders(store, rows, ORDERS),
         ))
     for fact, (rows, bad) in typed.items():
         _, _, keyed, key, waiting, held = FACTS[fact]

@@ -49,11 +49,13 @@ def changed_rows(newer: DataFrame, older: DataFrame, keys: tuple[str, ...], chan
     """The rows of every key that is not the same: (change, old, new), the values as JSON."""
     rows = _both(newer, older)
     values = F.to_json(F.struct(*[c for c in rows.columns if c != "_newer"]), {"ignoreNullFields": "false"})
-    ours = rows.select(*keys, "_newer", values.alias("_values"))
-    named = changes.where("_change <> 'same'").select(*[F.col(k).alias(f"_{k}") for k in keys], "_change")
-    met = ours.join(named, reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]))
+    # Changes meet their rows as further rows of the key, NULL keys included, so everything
+    # below works on one shuffle and only changed rows become text.
+    named = changes.where("_change <> 'same'").select(*keys, "_change")
+    met = rows.unionByName(named, allowMissingColumns=True).withColumn("change", F.max("_change").over(Window.partitionBy(*keys)))
+    ours = met.where(F.col("change").isNotNull() & F.col("_newer").isNotNull()).select(*keys, "_newer", "change", values.alias("_values"))
     turn = F.row_number().over(Window.partitionBy(*keys, "_newer").orderBy("_values"))
-    return met.withColumn("_turn", turn).groupBy(*keys, "_turn", F.col("_change").alias("change")).agg(
+    return ours.withColumn("_turn", turn).groupBy(*keys, "_turn", "change").agg(
         F.max(F.when(~F.col("_newer"), F.col("_values"))).alias("old"), F.max(F.when(F.col("_newer"), F.col("_values"))).alias("new"),
     ).select("change", "old", "new")
 
@@ -68,7 +70,9 @@ def compare_builds(spark: SparkSession, newer: str, older: str, *, out_dir: str
     pair = lambda name: (getattr(new, name), getattr(old, name), KEYS[name])
     found = dict(zip(KEYS, storage.together([
         partial(lambda name: storage.set_down(changed_keys(*pair(name)), f"changes-{name}"), name) for name in KEYS])))
-    rows = [changed_rows(*pair(name), changes).select(F.lit(name).alias("table_name"), "*") for name, changes in found.items()]
+    # Rows of tables without a change are not read again; one table gives the columns if there is no change at all.
+    changed = [name for name, changes in found.items() if not changes.where("_change <> 'same'").isEmpty()] or ["dim_date"]
+    rows = [changed_rows(*pair(name), found[name]).select(F.lit(name).alias("table_name"), "*") for name in changed]
     storage.TableStore(spark, out_dir or storage.run_folder(spark, "comparison")).write(reduce(DataFrame.unionByName, rows), "build_changes")
 
     def counts(name: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderhouse.functions import clean, is_blank
 from orderhouse.operators import audits, constraints as C, dimensions, quarantine, storage, upkeep
 from orderhouse.operators.dimensions import PRODUCT_MEASURES
+from orderhouse.operators.facts import WAITING
 from orderhouse.operators.orders import LIFECYCLE, arrived_orders, latest_rows
 from orderhouse.operators.storage import Stored, TableStore
 from orderhouse.plans.base import model
@@ -359,10 +360,10 @@ def check_columns(spark: SparkSession, root: str | None, *, warehouse: Warehouse
     return C._union(parts)
 
 
-def _judged(store: TableStore, exports: dict[str, DataFrame]) -> list[Stored]:
+def _judged(store: TableStore, exports: dict[str, DataFrame], folder: str = "") -> list[Stored]:
     """Every export's rows with their reason, staged in two parts: rows fit to load, and the others."""
     return storage.together(
-        partial(store.stage, quarantine.judged_rows(name, exports[name]), f"rows/{name}", split=("bad", F.col("reason").isNotNull()))
+        partial(store.stage, quarantine.judged_rows(name, exports[name]), f"{folder}{name}", split=("bad", F.col("reason").isNotNull()))
         for name in EXPORT_COLUMNS
     )
 
@@ -372,7 +373,7 @@ def quarantine_bad_rows(
 ) -> DataFrame:
     """Write each export's rows split into clean and bad, and count the bad by reason.
 
-    One pass writes both parts of the table `rows/<export>`: bad = false holds the
+    One pass writes both parts of a table named like its export: bad = false holds the
     rows fit to load, bad = true the others with their reason.
     """
     wh = model(spark, root, warehouse)
@@ -425,12 +426,9 @@ def stage_model(store: TableStore, wh: Warehouse) -> list[Stored]:
     affects. Rows without an order, and the sums behind the mean coordinates, are kept
     for the deliveries to come.
     """
-    def placed_orders() -> Stored:
-        # Arranging by month reads its input twice; the timestamps are parsed only once.
-        return storage.stage_by_month(store, storage.set_down(arrived_orders(wh.export("src_orders")), "orders"), "model/orders")
-
     orders, sums = storage.together([
-        placed_orders, partial(store.stage, dimensions.geolocation_partials(wh.export("src_geolocation")), "state/zip_sums"),
+        partial(storage.stage_orders, store, arrived_orders(wh.export("src_orders")), "model/orders"),
+        partial(store.stage, dimensions.geolocation_partials(wh.export("src_geolocation")), "state/zip_sums"),
     ])
     zips = store.stage(dimensions.finish_geolocation(store.read(sums)), "model/dim_geolocation", schema=DECLARED["dim_geolocation"].columns)
     known = wh.given(orders=store.read(orders).drop("arrived"), dim_geolocation=store.read(zips))
@@ -440,16 +438,20 @@ def stage_model(store: TableStore, wh: Warehouse) -> list[Stored]:
         "dim_sellers": ("area", upkeep.postal_area("seller_zip_code_prefix")),
         "dim_date": None,
     }
-    rest = {
-        "quarantine/fact_order_items": known.item_quarantine, "quarantine/fact_order_payments": known.payment_quarantine,
-        "waiting/order_items": known.waiting_items, "waiting/order_payments": known.waiting_payments,
-    }
-    return [orders, sums, zips, *storage.together([
-        *[partial(storage.stage_by_month, store, _table(known, name), f"model/{name}", schema=DECLARED[name].columns)
-          for name in ("fact_order_items", "fact_order_payments")],
+    items, payments, *rest = storage.together([
+        partial(storage.stage_by_month, store, known.items_with_waiting, "model/fact_order_items", schema=DECLARED["fact_order_items"].columns),
+        partial(storage.stage_by_month, store, known.payments_with_waiting, "model/fact_order_payments", schema=DECLARED["fact_order_payments"].columns),
         *[partial(store.stage, _table(known, name), f"model/{name}", split=split, schema=DECLARED[name].columns) for name, split in splits.items()],
-        *[partial(store.stage, df, name) for name, df in rest.items()],
-    ])]
+        partial(store.stage, known.item_quarantine, "quarantine/fact_order_items"),
+        partial(store.stage, known.payment_quarantine, "quarantine/fact_order_payments"),
+    ])
+    # Rows that wait for their order were laid in a part of their own.
+    apart = WAITING // 100
+    return [
+        orders, sums, zips, *rest, items.without(apart), payments.without(apart),
+        items.sharing("waiting/order_items", ("order_id", "order_item_id", "product_key", "seller_key", "price", "freight_value"), [apart]),
+        payments.sharing("waiting/order_payments", ("order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"), [apart]),
+    ]
 
 
 def model_counts(wh: Warehouse) -> DataFrame:
@@ -476,14 +478,16 @@ def build_warehouse(
     """
     wh = model(spark, root, warehouse)
     store = TableStore(spark, out_dir or storage.run_folder(spark, "warehouse"))
-    staged = stage_exports(store, wh.exports) + stage_model(store, wh)
+    judged = _judged(store, wh.exports, "rows/")
+    # The staging tables are the judged rows without their reason, so each row is written once.
+    staged = [rows.sharing(f"staging/{STAGING_NAMES[name]}", columns) for rows, (name, columns) in zip(judged, EXPORT_COLUMNS.items())]
+    staged += judged + stage_model(store, wh)
     # Everything after this point reads the stored model instead of rebuilding it.
     stored = StoredWarehouse.of(store, {t.name: t for t in staged}, wh.exports)
 
     def audited(name: str, job) -> Stored:
         return store.stage(job(spark, root, warehouse=stored).coalesce(1), f"audits/{name}")
 
-    staged += _judged(store, wh.exports)
     staged += storage.together([
         lambda: store.stage(summarized_orders(stored), "order_summary"),
         *[partial(audited, name, job) for name, job in (*AUDITS, ("dimension_counts", dimension_counts))],

@@ -40,3 +40,10 @@ def test_a_build_equals_itself(spark, scratch_dir):
     found = compare_builds(spark, scratch_dir, scratch_dir).collect()
     assert len(found) == 7
     assert all((r.added_keys, r.removed_keys, r.changed_keys, r.changed_columns) == (0, 0, 0, []) and r.same_keys > 0 for r in found)
+
+
+def test_changed_rows_move_once(spark):
+    frames = [spark.createDataFrame(rows, "k string, n int, text string, money double") for rows in (NEW, OLD)]
+    changes = changed_keys(*frames, ("k", "n")).localCheckpoint()
+    plan = changed_rows(*frames, ("k", "n"), changes)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan

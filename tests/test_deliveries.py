@@ -12,7 +12,7 @@ from orderhouse.operators.storage import TableStore, stage_by_month
 from orderhouse.plans import declared, warehouse as W
 from orderhouse.plans.model import MODEL_TABLES, StoredWarehouse, Warehouse
 from orderhouse.plans.refresh import refresh_warehouse
-from orderhouse.sources import ARRIVAL_FILE, ARRIVAL_ROW, EXPORT_COLUMNS, read_export
+from orderhouse.sources import ARRIVAL_FILE, ARRIVAL_ROW, EXPORT_COLUMNS, STAGING_NAMES, read_export
 from tests.conftest import data_dir
 
 
@@ -50,6 +50,23 @@ def test_two_deliveries_equal_one_build(spark, scratch_dir, scale, seed):
     assert TableStore(spark, scratch_dir).record().version == 2
 
 
+def test_a_build_writes_each_row_once(spark, scratch_dir):
+    first = cut(spark, data_dir("odd"), 2)[0]
+    W.build_warehouse(spark, None, warehouse=first, out_dir=scratch_dir)
+    store = TableStore(spark, scratch_dir)
+    tables = store.record().tables
+    for name, columns in EXPORT_COLUMNS.items():
+        staging, judged = tables[f"staging/{STAGING_NAMES[name]}"], tables[f"rows/{name}"]
+        assert set(staging.parts.values()) == set(judged.parts.values())
+        assert same_rows(store.read(staging), first.exports[name].select(*columns))
+    # Rows without an order lie beside their fact, and no reader of the fact sees them.
+    for fact, waiting, typed in (("fact_order_items", "order_items", first._items.waiting), ("fact_order_payments", "order_payments", first._payments.waiting)):
+        apart = tables[f"waiting/{waiting}"]
+        assert all(part.startswith(f"model/{fact}/") for part in apart.parts.values())
+        assert same_rows(store.read(apart), typed)
+        assert same_rows(store.read(tables[f"model/{fact}"]), getattr(first, fact))
+
+
 def test_a_stopped_refresh_leaves_the_build_as_it_was(spark, scratch_dir, monkeypatch):
     root = data_dir("sf0.001")
     first, second = cut(spark, root, 5)
