@@ -420,18 +420,21 @@ AUDITS = (
 def stage_model(store: TableStore, wh: Warehouse) -> list[Stored]:
     """All tables that a build keeps up to date, staged.
 
-    Orders and zip coordinates come first: each is resolved once, and everything else
-    starts from what was stored. Facts lie by purchase month, customers and sellers by
+    Orders, zip coordinates and the span of dates come first: each is resolved once, and
+    everything else starts from what was stored. Facts lie by purchase month, customers and sellers by
     postal area and products by category, so a later delivery rewrites only what it
     affects. Rows without an order, and the sums behind the mean coordinates, are kept
     for the deliveries to come.
     """
-    orders, sums = storage.together([
+    orders, sums, bounds = storage.together([
         partial(storage.stage_orders, store, arrived_orders(wh.export("src_orders")), "model/orders"),
         partial(store.stage, dimensions.geolocation_partials(wh.export("src_geolocation")), "state/zip_sums"),
+        partial(store.stage, audits.timestamp_bounds(wh.export("src_orders")).coalesce(1), "audits/audit_date_bounds"),
     ])
     zips = store.stage(dimensions.finish_geolocation(store.read(sums)), "model/dim_geolocation", schema=DECLARED["dim_geolocation"].columns)
-    known = wh.given(orders=store.read(orders).drop("arrived"), dim_geolocation=store.read(zips))
+    known = wh.given(
+        orders=store.read(orders).drop("arrived"), dim_geolocation=store.read(zips), dated=store.read(bounds),
+    )
     splits = {
         "dim_products": ("category_group", upkeep.category_group()),
         "dim_customers": ("area", upkeep.postal_area("customer_zip_code_prefix")),
@@ -448,7 +451,7 @@ def stage_model(store: TableStore, wh: Warehouse) -> list[Stored]:
     # Rows that wait for their order were laid in a part of their own.
     apart = WAITING // 100
     return [
-        orders, sums, zips, *rest, items.without(apart), payments.without(apart),
+        orders, sums, bounds, zips, *rest, items.without(apart), payments.without(apart),
         items.sharing("waiting/order_items", ("order_id", "order_item_id", "product_key", "seller_key", "price", "freight_value"), [apart]),
         payments.sharing("waiting/order_payments", ("order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"), [apart]),
     ]
@@ -490,7 +493,7 @@ def build_warehouse(
 
     staged += storage.together([
         lambda: store.stage(summarized_orders(stored), "order_summary"),
-        *[partial(audited, name, job) for name, job in (*AUDITS, ("dimension_counts", dimension_counts))],
+        *[partial(audited, name, job) for name, job in (*AUDITS, ("dimension_counts", dimension_counts)) if job is not audit_date_bounds],
     ])
     store.publish(*staged, notes={"deliveries": []})
     return model_counts(stored)
