@@ -224,7 +224,9 @@ class TableStore:
 
 # Parquet writer options: bloom filters on the lookup keys, so reads by one
 # customer, product or seller skip row groups that cannot hold it.
+# Their size follows the number of keys in a file; otherwise each takes a megabyte.
 LAYOUT_OPTIONS = {
+    "parquet.bloom.filter.adaptive.enabled": "true",
     "parquet.bloom.filter.enabled#customer_key": "true",
     "parquet.bloom.filter.enabled#product_key": "true",
     "parquet.bloom.filter.enabled#seller_key": "true",
@@ -233,6 +235,25 @@ LAYOUT_OPTIONS = {
 LOOKUP_KEYS = ("customer_key", "product_key", "seller_key")
 
 
+def short_id(column: str) -> Column:
+    """An id as bytes: 32 lower-case hexadecimal digits become 16 bytes, any other text keeps its own and 17 more."""
+    text = F.col(column)
+    return F.when(text.rlike(r"\A[0-9a-f]{32}\z"), F.unhex(text)).otherwise(F.concat(text.cast("binary"), F.lit(bytes(17))))
+
+
+def full_id(column: str) -> Column:
+    """The id that `short_id` made short."""
+    short = F.col(column)
+    rest = F.substring(short, F.lit(1), F.length(short) - 17).cast("string")
+    return F.when(F.length(short) == 16, F.lower(F.hex(short))).otherwise(rest)
+
+
+def moved(df: DataFrame, ids: Iterable[str], how: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`how(df)`, a shuffle, with the given id columns short on their way: they are most of what it moves."""
+    ids = list(ids)
+    return how(df.withColumns({c: short_id(c) for c in ids})).withColumns({c: full_id(c) for c in ids})
+
+
 def purchase_month(key: str = "purchase_date_key") -> F.Column:
     """The yyyymm part of a yyyymmdd date key (NULL stays NULL)."""
     return (F.col(key) / 100).cast("int")
@@ -261,10 +282,10 @@ def stage_by_month(store: TableStore, fact: DataFrame, name: str, parts: int | N
     """
     parts = parts or int(store.spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [k for k in LOOKUP_KEYS if k in fact.columns] or ["order_id"]
-    laid = (
-        fact.select("*", purchase_month().alias("_month"), curve_position(keys).alias("_curve"))
-        .repartitionByRange(parts, "_month", "_curve").sortWithinPartitions("_month", "_curve").drop("_month", "_curve")
-    )
+    laid = moved(
+        fact.select("*", purchase_month().alias("_month"), curve_position(keys).alias("_curve")), {"order_id", *keys},
+        lambda rows: rows.repartitionByRange(parts, "_month", "_curve").sortWithinPartitions("_month", "_curve"),
+    ).drop("_month", "_curve")
     return store.stage(laid, name, split=("purchase_month", purchase_month()), options=LAYOUT_OPTIONS, schema=schema)
 
 
@@ -274,5 +295,5 @@ def stage_orders(store: TableStore, orders: DataFrame, name: str) -> Stored:
     Months are dealt by hash: a range would have to be sampled first, which finds the
     orders twice.
     """
-    dealt = orders.repartition(purchase_month(), F.crc32("order_id") % 16)
+    dealt = moved(orders, ("order_id", "customer_id"), lambda rows: rows.repartition(purchase_month(), F.crc32("order_id") % 16))
     return store.stage(dealt, name, split=("purchase_month", purchase_month()))
