@@ -45,10 +45,11 @@ def publish_business_answers(
     stored = StoredWarehouse.open(spark, build)
     store = TableStore(spark, out_dir or run_folder(spark, "answers"))
     staged = []
-    for job in QUESTIONS:
-        answer = partial(job, as_of=as_of) if job is customers.customer_churn and as_of else job
-        # Answers are short lists; one file keeps their order.
-        staged.append(store.stage(answer(spark, None, warehouse=stored).coalesce(1), job.__name__))
+    with stored.dealt_by_order() as dealt:
+        for job in QUESTIONS:
+            answer = partial(job, as_of=as_of) if job is customers.customer_churn and as_of else job
+            # Answers are short lists; one file keeps their order.
+            staged.append(store.stage(answer(spark, None, warehouse=dealt).coalesce(1), job.__name__))
     store.publish(*staged)
     return _union([
         store.read(table).agg(F.count(F.lit(1)).alias("row_count"))

@@ -90,16 +90,11 @@ def category_trends(
 ) -> DataFrame:
     """Monthly orders, units, revenue and mean price of live items per English category."""
     wh = model(spark, root, warehouse)
-    lines = live_items(wh, excluded).groupBy("order_id", "product_key", "purchase_date_key").agg(
-        F.count(F.lit(1)).alias("n"), exact_sum("price").alias("price"), F.sum("rev").alias("rev")
-    )
-    products = wh.dim_products.select("product_id", "product_category_name_english")
-    joined = wh.with_days(lines, "purchase_date_key", ("year", "month", "month_name")).join(
-        products, lines["product_key"] == products["product_id"]
-    )
-    grouped = joined.groupBy("year", "month", "month_name", "product_category_name_english").agg(
+    items = live_items(wh, excluded, categorized=True)
+    dated = wh.with_days(items, "purchase_date_key", ("year", "month", "month_name"))
+    grouped = dated.groupBy("year", "month", "month_name", "product_category_name_english").agg(
         F.countDistinct("order_id").alias("orders"),
-        F.sum("n").alias("units_sold"),
+        F.count(F.lit(1)).alias("units_sold"),
         F.sum("rev").cast("decimal(21,2)").alias("revenue"),
         exact_sum("price").alias("_price"),
     )
@@ -140,14 +135,9 @@ def seller_category_share(
     to the (seller, category) rows, so no window holds a whole category.
     """
     wh = model(spark, root, warehouse)
-    lines = live_items(wh, excluded).groupBy("order_id", "seller_key", "product_key").agg(
-        F.count(F.lit(1)).alias("n"), exact_sum("price").alias("price"), F.sum("rev").alias("rev")
-    )
-    products = wh.dim_products.select("product_id", "product_category_name_english")
-    labelled = lines.join(products, lines["product_key"] == products["product_id"])
-    pairs = labelled.groupBy("seller_key", "product_category_name_english").agg(
+    pairs = live_items(wh, excluded, categorized=True).groupBy("seller_key", "product_category_name_english").agg(
         F.countDistinct("order_id").alias("orders"),
-        F.sum("n").alias("units_sold"),
+        F.count(F.lit(1)).alias("units_sold"),
         F.sum("rev").cast("decimal(21,2)").alias("revenue"),
         exact_sum("price").alias("_price"),
     )

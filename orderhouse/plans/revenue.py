@@ -18,9 +18,10 @@ from orderhouse.plans.model import Warehouse
 from orderhouse.plans.model_sql import count_mean, money_mean, pct as sql_pct, with_model
 
 
-def live_items(wh: Warehouse, excluded=EXCLUDED_STATUSES) -> DataFrame:
-    """Live item rows with their revenue as `rev`."""
-    return wh.fact_order_items.filter(live("order_status", excluded)).withColumn("rev", revenue())
+def live_items(wh: Warehouse, excluded=EXCLUDED_STATUSES, categorized: bool = False) -> DataFrame:
+    """Live item rows with their revenue as `rev`; with `categorized`, those of known products and their categories."""
+    items = wh.categorized_items if categorized else wh.fact_order_items
+    return items.filter(live("order_status", excluded)).withColumn("rev", revenue())
 
 
 def sales_figures(prefix_orders: str = "total_orders", items: str = "total_items") -> list:
@@ -141,40 +142,15 @@ FROM g ORDER BY total_revenue DESC
 """)
 
 
-def order_products(wh: Warehouse, excluded=EXCLUDED_STATUSES) -> DataFrame:
-    """Live items combined to one row per (order_id, product_key) with rows and sums."""
-    return live_items(wh, excluded).groupBy("order_id", "product_key").agg(
-        F.count(F.lit(1)).alias("n"),
-        exact_sum("price").alias("price"),
-        exact_sum("freight_value").alias("freight_value"),
-        F.sum("rev").alias("rev"),
-    )
-
-
-def category_order_lines(wh: Warehouse, excluded=EXCLUDED_STATUSES) -> DataFrame:
-    """Order-product lines labelled with the product's category names."""
-    lines = order_products(wh, excluded)
-    products = wh.dim_products.select(
-        "product_id", "product_category_name_english", "product_category_name"
-    )
-    return lines.join(products, lines["product_key"] == products["product_id"])
-
-
 def revenue_by_category_grouped(
     spark: SparkSession, root: str | None, *, warehouse: Warehouse | None = None,
     excluded=EXCLUDED_STATUSES,
 ) -> DataFrame:
     """Live revenue truly per category: one row per (English name, raw name)."""
     wh = model(spark, root, warehouse)
-    grouped = category_order_lines(wh, excluded).groupBy(
+    grouped = live_items(wh, excluded, categorized=True).groupBy(
         "product_category_name_english", "product_category_name"
-    ).agg(
-        F.countDistinct("order_id").alias("total_orders"),
-        F.sum("n").alias("total_items_sold"),
-        exact_sum("price").alias("total_price"),
-        exact_sum("freight_value").alias("total_freight"),
-        F.sum("rev").cast("decimal(21,2)").alias("total_revenue"),
-    )
+    ).agg(*sales_figures(items="total_items_sold"))
     return _with_averages(grouped).select(*CATEGORY_COLUMNS).orderBy(F.col("total_revenue").desc())
 
 
@@ -247,9 +223,9 @@ def order_value_by_segment(
         "order_count", "total_spend",
     )
 
-    by_category = category_order_lines(wh, excluded).groupBy(
+    by_category = live_items(wh, excluded, categorized=True).groupBy(
         "product_category_name_english", "product_category_name"
-    ).agg(F.countDistinct("order_id").alias("order_count"), F.sum("rev").alias("total_spend")).select(
+    ).agg(*figures).select(
         F.lit("by_category").alias("segment_type"),
         F.col("product_category_name_english").alias("segment_id"),
         F.col("product_category_name").alias("segment_detail"),

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from orderhouse.operators.storage import TableStore
 from orderhouse.plans import answers, warehouse as W
 from orderhouse.plans.csv_exports import load_csv_exports
-from orderhouse.plans.products import product_ranking
+from orderhouse.plans.model import StoredWarehouse
+from orderhouse.plans.payments import payment_risk
+from orderhouse.plans.products import category_trends, product_ranking
+from orderhouse.plans.revenue import revenue_by_month
 from orderhouse.sources import EXPORT_COLUMNS
 from tests.conftest import data_dir
 
@@ -29,6 +32,18 @@ def test_answers_equal_their_jobs_and_appear_together(spark, scratch_dir):
             assert sorted(map(str, answer.collect())) == sorted(map(str, job(spark, root).collect()))
 
 
+def test_orders_held_together_are_not_moved_again(spark, scratch_dir):
+    W.build_warehouse(spark, data_dir("sf0.001"), out_dir=scratch_dir)
+    stored = StoredWarehouse.open(spark, scratch_dir)
+    with stored.dealt_by_order() as dealt:
+        for job in (revenue_by_month, category_trends, payment_risk):
+            answer = job(spark, None, warehouse=dealt)
+            assert sorted(map(str, answer.collect())) == sorted(map(str, job(spark, None, warehouse=stored).collect()))
+            plan = answer._jdf.queryExecution().executedPlan().toString().split("+- == Initial Plan ==")[0]
+            exchanges = [line for line in plan.split("InMemoryTableScan")[0].splitlines() if "Exchange hashpartitioning" in line]
+            assert not [line for line in exchanges if "order_id" in line.split("),")[0]]
+
+
 def test_ranking_of_all_products_needs_no_single_task(spark):
     root = data_dir("sf0.001")
     everything = product_ranking(spark, root, limit=None)
