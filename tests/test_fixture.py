@@ -305,3 +305,11 @@ def test_analyses_read_a_finished_build(spark, shop, scratch_dir):
         result = job(spark, None, warehouse=opened)
         assert text(result) == text(job(spark, root, warehouse=wh))
         assert all("/model/" in f for f in result.inputFiles())
+
+
+def test_seller_records_come_from_the_placed_orders_written_once(shop):
+    _, wh = shop
+    features = predictive.order_features(wh)
+    assert features.inputFiles() and all("/placed-orders-" in f for f in features.inputFiles())
+    got = rows(features.orderBy("order_id").select("order_id", "seller_prior_orders", "seller_prior_late_rate", "seller_prior_days"))
+    assert got == [("o1", 0.0, None, None), ("o2", 1.0, 0.0, 6.0), ("o3", 0.0, None, None), ("o4", 2.0, 0.5, 10.5), ("o5", None, None, None)]
